@@ -14,14 +14,24 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from procura import config as C
+from procura.operators import analytics as X
 from procura.operators import cleaning as K
+from procura.operators import dashboard as D
+from procura.operators import graph as G
+from procura.operators import profiling as P
 from procura.operators import reports as R
-from procura.plans.load import replay_requests
+from procura.operators import steps as S
+from procura.plans.load import replay_requests, replay_upserts
+from procura.plans.suite import load_summary as _load_summary
+from procura.plans.suite import recent_runs as _recent_runs
+from procura.plans.suite import run_report_suite
+from procura.sources import catalog as CAT
 from procura.session import new_work_dir
 from procura.sinks.store import OrderStore
 from procura.sources import tables
 
 _STORES: dict[tuple[str, str], OrderStore] = {}
+_LATEST: dict[tuple[str, str], DataFrame] = {}
 _LOCK = threading.Lock()
 
 
@@ -100,3 +110,268 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def processor_brand_share(spark: SparkSession, folder: str) -> DataFrame:
     return R.processor_brand_share(stored_orders(spark, folder))
+
+
+# -- dashboard ---------------------------------------------------------------------
+
+def _selected(spark: SparkSession, folder: str) -> DataFrame:
+    return D.select_by_filters(stored_orders(spark, folder), tables.saved_filters(spark, folder))
+
+
+def saved_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return D.saved_filter_orders(_selected(spark, folder))
+
+
+def facet_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return D.facet_domains(stored_orders(spark, folder))
+
+
+def quarters_for_saved_years(spark: SparkSession, folder: str) -> DataFrame:
+    return D.quarters_for_years(stored_orders(spark, folder), tables.saved_filters(spark, folder))
+
+
+def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return D.overview_kpis(_selected(spark, folder))
+
+
+def filtered_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return D.filtered_monthly_spend(_selected(spark, folder))
+
+
+def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return D.status_breakdown(_selected(spark, folder))
+
+
+def tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return D.tier_distribution(_selected(spark, folder))
+
+
+def supplier_table(spark: SparkSession, folder: str) -> DataFrame:
+    return D.supplier_table(_selected(spark, folder))
+
+
+def top_suppliers_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    return D.top_suppliers_by_name(_selected(spark, folder))
+
+
+def supplier_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return D.supplier_concentration(_selected(spark, folder))
+
+
+def buyer_table(spark: SparkSession, folder: str) -> DataFrame:
+    return D.buyer_table(_selected(spark, folder))
+
+
+def top_buyers_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    return D.top_buyers_by_name(_selected(spark, folder))
+
+
+def top_departments(spark: SparkSession, folder: str) -> DataFrame:
+    return D.top_departments(_selected(spark, folder))
+
+
+def processor_brand_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return D.processor_brand_kpis(_selected(spark, folder))
+
+
+def top_processor_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return D.top_processor_skus(_selected(spark, folder))
+
+
+def brand_sku_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return D.brand_sku_matrix(_selected(spark, folder))
+
+
+def top_models(spark: SparkSession, folder: str) -> DataFrame:
+    return D.top_models(_selected(spark, folder))
+
+
+def ram_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return D.ram_distribution(_selected(spark, folder))
+
+
+def storage_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return D.storage_distribution(_selected(spark, folder))
+
+
+def flag_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return D.flag_kpis(_selected(spark, folder))
+
+
+def flag_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return D.flag_trend(_selected(spark, folder))
+
+
+def anomaly_explorer(spark: SparkSession, folder: str) -> DataFrame:
+    return D.anomaly_explorer(_selected(spark, folder))
+
+
+# -- file catalogue ------------------------------------------------------------------
+
+def export_format_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    return CAT.format_dispatch(tables.export_files(spark, folder))
+
+
+def header_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    return CAT.header_mapping(tables.export_files(spark, folder))
+
+
+def latest_export_file(spark: SparkSession, folder: str) -> DataFrame:
+    return CAT.latest_readable_file(tables.export_files(spark, folder))
+
+
+# -- per-line cleaning steps -----------------------------------------------------------
+
+def parse_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return S.parsed_dates(lines(spark, folder))
+
+
+def parse_money_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return S.parsed_money(lines(spark, folder))
+
+
+def parse_integer_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return S.parsed_integers(lines(spark, folder))
+
+
+def normalise_text_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return S.normalised_text(lines(spark, folder))
+
+
+def derive_order_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return S.derived_attributes(lines(spark, folder))
+
+
+def flag_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return S.anomaly_flags(lines(spark, folder))
+
+
+def extract_product_specs(spark: SparkSession, folder: str) -> DataFrame:
+    return S.product_specs(lines(spark, folder))
+
+
+def split_processor_brand(spark: SparkSession, folder: str) -> DataFrame:
+    return S.processor_split(lines(spark, folder))
+
+
+def keep_priced_computing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return S.priced_computing_lines(lines(spark, folder))
+
+
+def keep_last_row_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    return S.last_line_per_order(lines(spark, folder))
+
+
+def distinct_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return S.repeated_lines(lines(spark, folder))
+
+
+# -- profiles and summaries ------------------------------------------------------------
+
+def _transformed_with_order(spark: SparkSession, folder: str) -> DataFrame:
+    return K.transform_orders(lines(spark, folder), as_of=C.DEFAULT_AS_OF, extra=list(K.FILE_ORDER))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    new_work_dir(spark, "profile")
+    return P.column_profile(_transformed_with_order(spark, folder), list(K.FILE_ORDER))
+
+
+def transform_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.transform_summary(transform_orders(spark, folder))
+
+
+def step_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return P.step_metrics(lines(spark, folder))
+
+
+def extract_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.extract_summary(lines(spark, folder), CAT.file_catalog(tables.export_files(spark, folder)))
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_summary(loaded_store(spark, folder))
+
+
+def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return _recent_runs(loaded_store(spark, folder).run_log())
+
+
+def report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    store = loaded_store(spark, folder)
+    return run_report_suite(store.orders(), new_work_dir(spark, "reports"))
+
+
+def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return X.file_reconciliation(lines(spark, folder), CAT.file_catalog(tables.export_files(spark, folder)),
+                                 loaded_store(spark, folder).run_log())
+
+
+def ingest_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return X.ingest_lag_by_month(lines(spark, folder))
+
+
+# -- analytics --------------------------------------------------------------------------
+
+def latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored table when each load replaces the stored row of an order (built once per session)."""
+    key = (spark.sparkContext.applicationId, folder)
+    with _LOCK:
+        if key not in _LATEST:
+            store = OrderStore(spark, new_work_dir(spark, "upsert"))
+            _LATEST[key] = replay_upserts(store, lines(spark, folder), tables.load_requests(spark, folder),
+                                          tables.export_files(spark, folder))
+        return _LATEST[key]
+
+
+def upsert_latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_order_state(spark, folder)
+
+
+def cancellation_rate_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    return X.cancellation_rate_by_supplier(latest_order_state(spark, folder))
+
+
+def missed_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    return X.missed_cancellations(stored_orders(spark, folder), lines(spark, folder))
+
+
+def supplier_buyer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return X.supplier_buyer_spend(stored_orders(spark, folder))
+
+
+def supplier_concentration_by_department_year(spark: SparkSession, folder: str) -> DataFrame:
+    return X.supplier_concentration_by_department_year(stored_orders(spark, folder))
+
+
+def department_spend_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return X.department_spend_growth(stored_orders(spark, folder))
+
+
+def processor_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return X.processor_price_trend(stored_orders(spark, folder))
+
+
+def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return X.unit_price_outliers(stored_orders(spark, folder))
+
+
+def supplier_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    new_work_dir(spark, "clusters")
+    return G.supplier_identity_clusters(lines(spark, folder))
+
+
+def approx_distinct_suppliers_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_distinct_suppliers_by_department(stored_orders(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_order_value_quantiles(stored_orders(spark, folder))
+
+
+def product_spec_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return X.product_spec_catalog(_transformed_with_order(spark, folder))
+
+
+def order_delivery_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return X.order_delivery_totals(lines(spark, folder))

@@ -192,3 +192,19 @@ def transform_orders(lines: DataFrame, as_of=C.DEFAULT_AS_OF, run_time=None, ext
     out = with_lineage(add_specs(last), run_time)
     cols = [F.col(c).cast(C.ORDER_TYPES[c]).alias(c) for c in C.ORDER_COLUMNS]
     return out.select(*cols, *extra)
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Groups of exactly repeated lines (all 27 cells equal, NULL equal to NULL).
+
+    An aggregation with map-side combine, so a group holding a large share of
+    all lines is reduced before the shuffle.
+
+    One row per group: ``file_id`` and ``line_no`` of its last member in file
+    order and ``copies``, the group size. Lines that differ in any cell, even
+    in case or white space, are distinct.
+    """
+    last = F.max_by(F.struct("file_id", "line_no"), F.struct(*FILE_ORDER))
+    groups = lines.groupBy(*C.RAW_COLUMNS).agg(last.alias("_last"), F.count(F.lit(1)).alias("copies"))
+    return groups.select(F.col("_last.file_id").alias("file_id"), F.col("_last.line_no").alias("line_no"),
+                         F.col("copies").cast("bigint"))

@@ -27,8 +27,8 @@ def exact_mean(total: Column, count: Column, scale: int = 2) -> Column:
     The division keeps 12 decimal places (``decimal(28,2) / decimal(12,0)``), so
     the rounding is exact for any group of fewer than 2e9 rows.
     """
-    q = total.cast("decimal(28,2)") / count.cast("decimal(12,0)")
-    return F.when(count > 0, F.round(q, scale)).cast(f"decimal(28,{scale})")
+    q = F.try_divide(total.cast("decimal(28,2)"), count.cast("decimal(12,0)"))
+    return F.round(q, scale).cast(f"decimal(28,{scale})")
 
 
 def exact_total(x: Column) -> Column:
@@ -37,8 +37,8 @@ def exact_total(x: Column) -> Column:
 
 def share_pct(part: Column, whole: Column, scale: int = 1) -> Column:
     """``100 * part / whole`` rounded half away from zero, as a double."""
-    q = part.cast("decimal(20,0)") * F.lit(100) / whole.cast("decimal(20,0)")
-    return F.when(whole != 0, F.round(q, scale)).cast("double")
+    q = F.try_divide(part.cast("decimal(20,0)") * F.lit(100), whole.cast("decimal(20,0)"))
+    return F.round(q, scale).cast("double")
 
 
 def _top(df: DataFrame, metric: str, keys: list[str], k: int | None) -> DataFrame:

@@ -132,3 +132,23 @@ def load_file(store: OrderStore, file_lines: DataFrame, run_id: str, requested_a
     as_of = requested_at.astimezone(dt.timezone.utc).date().isoformat()
     batch = K.transform_orders(file_lines, as_of=as_of, run_time=requested_at)
     return store.load_batch(batch, run_id, requested_at, source_file, run_order)
+
+
+def replay_upserts(store: OrderStore, lines: DataFrame, requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Run a request queue as merges: the newest batch holding an order replaces the stored row.
+
+    Computed in one pass: every readable request's batch is its file's batch
+    with that request's ``as_of`` and run time; per ``order_id`` the row of
+    the latest request (``requested_at``, then ``request_id``) wins. Written
+    to ``latest_orders/`` under the store root and returned.
+    """
+    queue = request_queue(requests, files)
+    readable = queue.where(F.col("reader").isNotNull()).select("file_id", "request_id", "requested_at")
+    batches = file_batches(lines)
+    candidates = _batch_for_request(join_small(batches, readable, "file_id"))
+    w = Window.partitionBy(C.ORDER_KEY).orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
+    latest = candidates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    out = K.to_order_table(K.add_specs(latest))
+    path = store.path("latest_orders")
+    out.write.mode("errorifexists").partitionBy("order_year").parquet(path)
+    return store.spark.read.schema(C.ORDER_SCHEMA).parquet(path).select(*C.ORDER_COLUMNS)
