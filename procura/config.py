@@ -131,8 +131,14 @@ READERS: dict[str, str] = {"csv": "csv", "xlsx": "workbook"}
 SNAPSHOT_PREFIX = "snapshot_"
 
 
+_TYPES: dict[str, T.DataType] = {
+    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(), "decimal(18,2)": T.DecimalType(18, 2),
+}
+
+
 def _field(name: str, dtype: str) -> T.StructField:
-    return T.StructField(name, T._parse_datatype_string(dtype), True)
+    return T.StructField(name, _TYPES[dtype], True)
 
 
 _ORDER_TYPES: list[tuple[str, str]] = [

@@ -29,7 +29,8 @@ def _make(fields: Column, order: tuple[int, ...]) -> Column:
     def at(i: int) -> Column:
         return F.coalesce(F.try_element_at(fields, F.lit(i)).cast("int"), F.lit(0))
 
-    return F.try_make_timestamp_ntz(*[at(i) for i in order])
+    sec = at(order[5])
+    return F.when(sec < 60, F.try_make_timestamp_ntz(*[at(i) for i in order[:5]], sec))
 
 
 def timestamp_of(day_first: Column, iso: Column) -> Column:

@@ -22,6 +22,8 @@ from procura.operators import profiling as P
 from procura.operators import reports as R
 from procura.operators import steps as S
 from procura.plans.load import replay_requests, replay_upserts
+from procura.plans.ingest import read_stage, write_stage
+from procura.plans.refresh import refresh_from_landing
 from procura.plans.suite import load_summary as _load_summary
 from procura.plans.suite import recent_runs as _recent_runs
 from procura.plans.suite import run_report_suite
@@ -375,3 +377,18 @@ def product_spec_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_delivery_totals(spark: SparkSession, folder: str) -> DataFrame:
     return X.order_delivery_totals(lines(spark, folder))
+
+
+# -- incremental refresh -----------------------------------------------------------------
+
+def landing_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Process every landed file once, in landing order, into a fresh store; return the stored orders."""
+    store = OrderStore(spark, new_work_dir(spark, "landing"))
+    refresh_from_landing(store, tables.export_rows(spark, folder), tables.export_files(spark, folder))
+    return store.orders()
+
+
+def transform_from_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the extract stage, then transform it in a separate read, as a resumed run does."""
+    stage = write_stage(lines(spark, folder), new_work_dir(spark, "extract-stage"))
+    return K.transform_orders(read_stage(spark, stage), as_of=C.DEFAULT_AS_OF)

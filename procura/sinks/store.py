@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from procura import config as C
+from procura.session import path_exists
 
 LOAD_EFFECTS_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -51,10 +52,7 @@ class OrderStore:
         return os.path.join(self.root, table)
 
     def _exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return path_exists(self.spark, self.path(table))
 
     def create(self) -> "OrderStore":
         """Create the order, run-log, flag-total and effect tables if absent."""
@@ -114,6 +112,7 @@ class OrderStore:
         seen = batch.observe(
             flags, F.count(F.lit(1)).alias("total_records"),
             *[F.count_if(F.col(c)).alias(c) for c in C.FLAG_COLUMNS],
+            F.count_if(F.greatest(*[F.col(c) for c in C.FLAG_COLUMNS])).alias("flagged"),
         )
         stored = self.orders().select(F.col(C.ORDER_KEY).alias("_stored_key"))
         new = seen.join(stored, seen[C.ORDER_KEY].eqNullSafe(stored["_stored_key"]), "left_anti")
@@ -132,4 +131,5 @@ class OrderStore:
                 "flag_zero_value", "flag_future_date", "flag_negative_value",
                 "flag_missing_supplier", "flag_missing_entity")], 0)))
         self.log_run(run_id, loaded_at, source_file, loaded, total - loaded, "success", run_order, a.get("spend"))
-        return {"loaded": loaded, "skipped": total - loaded, "loaded_at": loaded_at}
+        counts = {c: int(b.get(c) or 0) for c in [*C.FLAG_COLUMNS, "flagged"]}
+        return {"loaded": loaded, "skipped": total - loaded, "loaded_at": loaded_at, "total_records": total, **counts}
