@@ -16,11 +16,15 @@ def join_small(
     how: str = "inner",
     row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join ``big`` to a dimension ``small``: broadcast it when it is under ``row_limit`` rows.
+    """Join ``big`` to a dimension ``small``, broadcasting ``small`` only behind a size check.
 
-    The count is a cheap job over a narrow side and keeps the broadcast bounded.
-    A larger side falls back to a shuffled join chosen by the planner.
+    With adaptive execution on, Spark measures the materialised side at run
+    time and broadcasts it only under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+    Without it, a cheap count over the narrow side decides: under ``row_limit``
+    rows it is broadcast, otherwise the planner's shuffled join is used.
     """
+    if big.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") == "true":
+        return big.join(small, on, how)
     n = small.limit(row_limit + 1).count()
     side = F.broadcast(small) if n <= row_limit else small
     return big.join(side, on, how)

@@ -23,7 +23,7 @@ from procura.functions.attributes import flag_future_date
 from procura.functions.dates import utc_date
 from procura.operators import cleaning as K
 from procura.operators.joins import join_small
-from procura.sinks.store import LOAD_EFFECTS_SCHEMA, OrderStore, is_active
+from procura.sinks.store import LOAD_EFFECTS_SCHEMA, RUN_COLUMN, OrderStore, is_active
 from procura.sources.catalog import file_catalog
 
 
@@ -60,31 +60,32 @@ def replay_requests(store: OrderStore, lines: DataFrame, requests: DataFrame, fi
     are kept and never replaced.
     """
     store.create()
-    queue = request_queue(requests, files).checkpoint()
+    queue = request_queue(requests, files).withColumn(
+        "run_id", F.concat(F.lit("run_"), F.col("request_id").cast("string")))
     readable = queue.where(F.col("reader").isNotNull())
-    batches = file_batches(lines).checkpoint()
+    batches = store.materialize(file_batches(lines), "batches")
 
     # The first readable request of each file is the only one that can store its rows.
-    first = readable.groupBy("file_id").agg(F.min(F.struct("requested_at", "request_id")).alias("_first")) \
+    first = readable.groupBy("file_id").agg(F.min(F.struct("requested_at", "request_id", "run_id")).alias("_first")) \
         .select("file_id", F.col("_first.requested_at").alias("requested_at"),
-                F.col("_first.request_id").alias("request_id"))
+                F.col("_first.request_id").alias("request_id"), F.col("_first.run_id").alias(RUN_COLUMN))
     candidates = _batch_for_request(join_small(batches, first, "file_id"))
     w = Window.partitionBy(C.ORDER_KEY).orderBy("requested_at", "request_id")
     winners = candidates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     stored_keys = store.orders().select(F.col(C.ORDER_KEY).alias("_stored_key"))
     winners = winners.join(stored_keys, winners[C.ORDER_KEY].eqNullSafe(stored_keys["_stored_key"]), "left_anti")
-    new = K.add_specs(winners).checkpoint()
-    store.append_orders(new)
+    store.append_orders(K.add_specs(winners))
 
-    loaded = new.groupBy("request_id").agg(
+    stored = store.orders_with_run().join(queue.select(F.col("run_id").alias(RUN_COLUMN)), RUN_COLUMN)
+    loaded = stored.groupBy(F.col(RUN_COLUMN).alias("run_id")).agg(
         F.count(F.lit(1)).alias("records_loaded"),
         F.sum(F.when(is_active(), F.col("subtotal_pen"))).cast("decimal(28,2)").alias("active_spend_added"),
     )
     sizes = batches.groupBy("file_id").agg(F.count(F.lit(1)).alias("batch_rows"))
-    runs = join_small(join_small(queue, sizes, "file_id", "left"), loaded, "request_id", "left")
+    runs = join_small(join_small(queue, sizes, "file_id", "left"), loaded, "run_id", "left")
     ok = F.col("reader").isNotNull()
-    runs = runs.select(
-        F.concat(F.lit("run_"), F.col("request_id").cast("string")).alias("run_id"),
+    runs = store.materialize(runs.select(
+        "run_id",
         F.col("requested_at").alias("loaded_at"),
         F.col("file_name").alias("source_file"),
         F.when(ok, F.coalesce("records_loaded", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("records_loaded"),
@@ -92,8 +93,8 @@ def replay_requests(store: OrderStore, lines: DataFrame, requests: DataFrame, fi
         .otherwise(F.lit(0)).cast("bigint").alias("records_skipped"),
         F.lit(C.PIPELINE_VERSION).alias("pipeline_version"),
         F.when(ok, F.lit("success")).otherwise(F.lit("error")).alias("status"),
-        "requested_at", "request_id", "active_spend_added",
-    ).checkpoint()
+        "request_id", "active_spend_added",
+    ), "runs")
     store.append("run_log", runs.select(*C.RUN_LOG_SCHEMA.fieldNames()))
     store.append("load_effects", runs.select(
         "run_id", "loaded_at", F.col("request_id").cast("bigint").alias("run_order"),

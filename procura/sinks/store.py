@@ -15,6 +15,7 @@ The store assumes a single writer.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ LOAD_EFFECTS_SCHEMA = T.StructType([
 ])
 
 ORDERS_PARTITION = "order_year"
+# Hidden column of the order files naming the run that stored each row; reads of the table ignore it.
+RUN_COLUMN = "_run_id"
 
 
 def is_active() -> Column:
@@ -82,8 +85,21 @@ class OrderStore:
         return self.spark.read.schema(LOAD_EFFECTS_SCHEMA).parquet(self.path("load_effects"))
 
     # -- writes -----------------------------------------------------------------
-    def append_orders(self, df: DataFrame) -> None:
-        conformed = df.select(*[F.col(c).cast(C.ORDER_TYPES[c]).alias(c) for c in C.ORDER_COLUMNS])
+    def orders_with_run(self) -> DataFrame:
+        """Stored orders with the run that stored each one (``_run_id``)."""
+        schema = T.StructType([*C.ORDER_SCHEMA.fields, T.StructField(RUN_COLUMN, T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.path("orders"))
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a work table under the store and read it back, cutting its lineage."""
+        path = self.path(f"_work/{name}-{uuid.uuid4().hex[:12]}")
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def append_orders(self, df: DataFrame, run_id: Column | None = None) -> None:
+        run = run_id if run_id is not None else F.col(RUN_COLUMN) if RUN_COLUMN in df.columns else F.lit(None)
+        conformed = df.select(*[F.col(c).cast(C.ORDER_TYPES[c]).alias(c) for c in C.ORDER_COLUMNS],
+                              run.cast("string").alias(RUN_COLUMN))
         conformed.write.mode("append").partitionBy(ORDERS_PARTITION).parquet(self.path("orders"))
 
     def append(self, table: str, df: DataFrame) -> None:
@@ -119,7 +135,7 @@ class OrderStore:
         new = new.observe(added, F.count(F.lit(1)).alias("loaded"),
                           F.sum(F.when(is_active(), F.col("subtotal_pen"))).alias("spend"))
         try:
-            self.append_orders(new)
+            self.append_orders(new, F.lit(run_id))
         except Exception:
             self.log_run(run_id, loaded_at, source_file, 0, 0, "error", run_order)
             raise
