@@ -33,8 +33,9 @@ from procura.sinks.store import OrderStore
 from procura.sources import tables
 
 _STORES: dict[tuple[str, str], OrderStore] = {}
+_CLEAN: dict[tuple[str, str], DataFrame] = {}
 _LATEST: dict[tuple[str, str], DataFrame] = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,14 +43,29 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
     return K.export_lines(tables.export_rows(spark, folder), tables.export_files(spark, folder))
 
 
+def clean_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export line parsed, normalised, derived and flagged (default ``as_of``), stored once per session.
+
+    Written as Parquet under the checkpoint folder and read back, so the
+    many jobs over cleaned lines share one parse and keep a short lineage.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    with _LOCK:
+        if key not in _CLEAN:
+            path = new_work_dir(spark, "clean-lines")
+            K.clean_lines(lines(spark, folder), C.DEFAULT_AS_OF, keep_raw_dates=True).write.parquet(path)
+            _CLEAN[key] = spark.read.parquet(path)
+        return _CLEAN[key]
+
+
 def loaded_store(spark: SparkSession, folder: str) -> OrderStore:
     """The store after running every load request of ``folder`` (built once per session)."""
     key = (spark.sparkContext.applicationId, folder)
     with _LOCK:
         if key not in _STORES:
             store = OrderStore(spark, new_work_dir(spark, "store"))
-            replay_requests(store, lines(spark, folder), tables.load_requests(spark, folder),
-                            tables.export_files(spark, folder))
+            replay_requests(store, clean_stage(spark, folder), tables.load_requests(spark, folder),
+                            tables.export_files(spark, folder), cleaned=True)
             _STORES[key] = store
         return _STORES[key]
 
@@ -62,8 +78,7 @@ def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_orders(spark: SparkSession, folder: str) -> DataFrame:
     """All export lines as one batch: one clean, typed, flagged row per order."""
-    new_work_dir(spark, "transform")
-    return K.transform_orders(lines(spark, folder), as_of=C.DEFAULT_AS_OF)
+    return K.transform_orders(clean_stage(spark, folder), as_of=C.DEFAULT_AS_OF, cleaned=True)
 
 
 # -- load ----------------------------------------------------------------------------
@@ -225,43 +240,43 @@ def latest_export_file(spark: SparkSession, folder: str) -> DataFrame:
 # -- per-line cleaning steps -----------------------------------------------------------
 
 def parse_order_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return S.parsed_dates(lines(spark, folder))
+    return S.parsed_dates(clean_stage(spark, folder))
 
 
 def parse_money_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return S.parsed_money(lines(spark, folder))
+    return S.parsed_money(clean_stage(spark, folder))
 
 
 def parse_integer_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return S.parsed_integers(lines(spark, folder))
+    return S.parsed_integers(clean_stage(spark, folder))
 
 
 def normalise_text_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return S.normalised_text(lines(spark, folder))
+    return S.normalised_text(clean_stage(spark, folder))
 
 
 def derive_order_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    return S.derived_attributes(lines(spark, folder))
+    return S.derived_attributes(clean_stage(spark, folder))
 
 
 def flag_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return S.anomaly_flags(lines(spark, folder))
+    return S.anomaly_flags(clean_stage(spark, folder))
 
 
 def extract_product_specs(spark: SparkSession, folder: str) -> DataFrame:
-    return S.product_specs(lines(spark, folder))
+    return S.product_specs(clean_stage(spark, folder))
 
 
 def split_processor_brand(spark: SparkSession, folder: str) -> DataFrame:
-    return S.processor_split(lines(spark, folder))
+    return S.processor_split(clean_stage(spark, folder))
 
 
 def keep_priced_computing_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return S.priced_computing_lines(lines(spark, folder))
+    return S.priced_computing_lines(clean_stage(spark, folder))
 
 
 def keep_last_row_per_order(spark: SparkSession, folder: str) -> DataFrame:
-    return S.last_line_per_order(lines(spark, folder))
+    return S.last_line_per_order(clean_stage(spark, folder))
 
 
 def distinct_export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +286,8 @@ def distinct_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 # -- profiles and summaries ------------------------------------------------------------
 
 def _transformed_with_order(spark: SparkSession, folder: str) -> DataFrame:
-    return K.transform_orders(lines(spark, folder), as_of=C.DEFAULT_AS_OF, extra=list(K.FILE_ORDER))
+    return K.transform_orders(clean_stage(spark, folder), as_of=C.DEFAULT_AS_OF, extra=list(K.FILE_ORDER),
+                              cleaned=True)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +300,7 @@ def transform_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def step_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return P.step_metrics(lines(spark, folder))
+    return P.step_metrics(clean_stage(spark, folder), cleaned=True)
 
 
 def extract_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,8 +337,8 @@ def latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
     with _LOCK:
         if key not in _LATEST:
             store = OrderStore(spark, new_work_dir(spark, "upsert"))
-            _LATEST[key] = replay_upserts(store, lines(spark, folder), tables.load_requests(spark, folder),
-                                          tables.export_files(spark, folder))
+            _LATEST[key] = replay_upserts(store, clean_stage(spark, folder), tables.load_requests(spark, folder),
+                                          tables.export_files(spark, folder), cleaned=True)
         return _LATEST[key]
 
 
@@ -359,8 +375,8 @@ def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supplier_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    new_work_dir(spark, "clusters")
-    return G.supplier_identity_clusters(lines(spark, folder))
+    return G.supplier_identity_clusters(clean_stage(spark, folder), cleaned=True,
+                                        work=new_work_dir(spark, "clusters"))
 
 
 def approx_distinct_suppliers_by_department(spark: SparkSession, folder: str) -> DataFrame:

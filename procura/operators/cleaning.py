@@ -155,8 +155,14 @@ def keep_last(df: DataFrame, keys: list[str], order: list[str] | tuple[str, ...]
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def clean_lines(lines: DataFrame, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    """Parse, normalise, derive and flag every line (one output row per input row)."""
+def clean_lines(lines: DataFrame, as_of=C.DEFAULT_AS_OF, keep_raw_dates: bool = False) -> DataFrame:
+    """Parse, normalise, derive and flag every line (one output row per input row).
+
+    With ``keep_raw_dates`` the raw date texts stay as ``_raw_<column>`` for
+    counting parse failures later.
+    """
+    if keep_raw_dates:
+        lines = lines.withColumns({f"_raw_{c}": F.col(c) for c in C.DATE_COLUMNS})
     return flag_anomalies(derive_attributes(parse_values(lines)), as_of)
 
 
@@ -179,15 +185,19 @@ def default_run_time(as_of) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
 
 
-def transform_orders(lines: DataFrame, as_of=C.DEFAULT_AS_OF, run_time=None, extra: list[str] = ()) -> DataFrame:
+def transform_orders(lines: DataFrame, as_of=C.DEFAULT_AS_OF, run_time=None, extra: list[str] = (),
+                     cleaned: bool = False) -> DataFrame:
     """Clean, type, flag, filter, parse specs and deduplicate lines into one row per order.
 
     ``lines`` are export lines as :func:`export_lines` gives them, all treated as
-    one batch. The last kept line of each order in file order wins. ``extra``
-    columns (such as ``file_id``) are carried along after the table columns.
+    one batch (or, with ``cleaned``, their :func:`clean_lines` form, whose
+    future-date flag is then recomputed for ``as_of``). The last kept line of
+    each order in file order wins. ``extra`` columns (such as ``file_id``) are
+    carried along after the table columns.
     """
     run_time = default_run_time(as_of) if run_time is None else run_time
-    kept = keep_priced_computing(clean_lines(lines, as_of))
+    clean = flag_anomalies(lines, as_of) if cleaned else clean_lines(lines, as_of)
+    kept = keep_priced_computing(clean)
     last = keep_last(kept, [C.ORDER_KEY])
     out = with_lineage(add_specs(last), run_time)
     cols = [F.col(c).cast(C.ORDER_TYPES[c]).alias(c) for c in C.ORDER_COLUMNS]

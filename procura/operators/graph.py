@@ -2,31 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.operators import cleaning as K
 
 
-def supplier_identity_clusters(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
+def supplier_identity_clusters(lines: DataFrame, max_rounds: int = 100, cleaned: bool = False,
+                               work: str | None = None) -> DataFrame:
     """Group supplier tax ids linked, directly or through chains, by shared legal names.
 
     Nodes are distinct names and tax ids; every line with both links them.
     Labels (the smallest tax id reachable) propagate name -> tax id -> name
     with grouped minimums until no label changes; each round is checkpointed
     so the lineage stays short. One row per tax id: ``cluster_id``, the number
-    of tax ids and of names in its component.
+    of tax ids and of names in its component. ``work`` names a folder for the
+    per-round tables (written there instead of checkpointed when given).
     """
-    parsed = K.parse_values(lines).select(F.col("supplier_ruc").alias("ruc"), F.col("supplier_name").alias("name"))
-    edges = parsed.where(F.col("ruc").isNotNull() & F.col("name").isNotNull()).distinct().checkpoint()
-    labels = parsed.where(F.col("ruc").isNotNull()).select("ruc").distinct() \
-        .withColumn("label", F.col("ruc")).checkpoint()
+    spark = lines.sparkSession
+    step = iter(range(10 ** 6))
+
+    def keep(df: DataFrame) -> DataFrame:
+        if work is None:
+            return df.checkpoint()
+        path = os.path.join(work, f"round-{next(step)}")
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    parsed = (lines if cleaned else K.parse_values(lines)).select(
+        F.col("supplier_ruc").alias("ruc"), F.col("supplier_name").alias("name"))
+    edges = keep(parsed.where(F.col("ruc").isNotNull() & F.col("name").isNotNull()).distinct())
+    labels = keep(parsed.where(F.col("ruc").isNotNull()).select("ruc").distinct().withColumn("label", F.col("ruc")))
     for _ in range(max_rounds):
         name_label = edges.join(labels, "ruc").groupBy("name").agg(F.min("label").alias("label"))
         via_names = edges.join(name_label, "name").groupBy("ruc").agg(F.min("label").alias("_new"))
         updated = labels.join(via_names, "ruc", "left") \
             .select("ruc", F.least("label", F.coalesce("_new", "label")).alias("label"), "label") \
-            .toDF("ruc", "label", "_old").checkpoint()
+            .toDF("ruc", "label", "_old")
+        updated = keep(updated)
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.select("ruc", "label")
         if changed == 0:

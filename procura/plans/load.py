@@ -27,13 +27,14 @@ from procura.sinks.store import LOAD_EFFECTS_SCHEMA, RUN_COLUMN, OrderStore, is_
 from procura.sources.catalog import file_catalog
 
 
-def file_batches(lines: DataFrame) -> DataFrame:
+def file_batches(lines: DataFrame, cleaned: bool = False) -> DataFrame:
     """Every file's batch: its kept lines deduplicated within the file alone.
 
     One row per (``file_id``, ``order_id``), the file's last kept line of the
-    order. ``flag_future_date`` is left to be set per request.
+    order. ``flag_future_date`` is left to be set per request. With
+    ``cleaned``, ``lines`` are already in :func:`~procura.operators.cleaning.clean_lines` form.
     """
-    kept = K.keep_priced_computing(K.clean_lines(lines, C.DEFAULT_AS_OF))
+    kept = K.keep_priced_computing(lines if cleaned else K.clean_lines(lines, C.DEFAULT_AS_OF))
     return K.keep_last(kept, ["file_id", C.ORDER_KEY], ["line_no"])
 
 
@@ -52,7 +53,8 @@ def _batch_for_request(batch: DataFrame) -> DataFrame:
     })
 
 
-def replay_requests(store: OrderStore, lines: DataFrame, requests: DataFrame, files: DataFrame) -> OrderStore:
+def replay_requests(store: OrderStore, lines: DataFrame, requests: DataFrame, files: DataFrame,
+                    cleaned: bool = False) -> OrderStore:
     """Run a queue of load requests (in ``requested_at``, ``request_id`` order) in one pass.
 
     Writes the stored orders, one run-log row per request, flag totals per
@@ -63,7 +65,7 @@ def replay_requests(store: OrderStore, lines: DataFrame, requests: DataFrame, fi
     queue = request_queue(requests, files).withColumn(
         "run_id", F.concat(F.lit("run_"), F.col("request_id").cast("string")))
     readable = queue.where(F.col("reader").isNotNull())
-    batches = store.materialize(file_batches(lines), "batches")
+    batches = store.materialize(file_batches(lines, cleaned), "batches")
 
     # The first readable request of each file is the only one that can store its rows.
     first = readable.groupBy("file_id").agg(F.min(F.struct("requested_at", "request_id", "run_id")).alias("_first")) \
@@ -135,7 +137,8 @@ def load_file(store: OrderStore, file_lines: DataFrame, run_id: str, requested_a
     return store.load_batch(batch, run_id, requested_at, source_file, run_order)
 
 
-def replay_upserts(store: OrderStore, lines: DataFrame, requests: DataFrame, files: DataFrame) -> DataFrame:
+def replay_upserts(store: OrderStore, lines: DataFrame, requests: DataFrame, files: DataFrame,
+                   cleaned: bool = False) -> DataFrame:
     """Run a request queue as merges: the newest batch holding an order replaces the stored row.
 
     Computed in one pass: every readable request's batch is its file's batch
@@ -145,7 +148,7 @@ def replay_upserts(store: OrderStore, lines: DataFrame, requests: DataFrame, fil
     """
     queue = request_queue(requests, files)
     readable = queue.where(F.col("reader").isNotNull()).select("file_id", "request_id", "requested_at")
-    batches = file_batches(lines)
+    batches = file_batches(lines, cleaned)
     candidates = _batch_for_request(join_small(batches, readable, "file_id"))
     w = Window.partitionBy(C.ORDER_KEY).orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
     latest = candidates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
