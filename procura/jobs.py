@@ -28,7 +28,7 @@ from procura.plans.suite import load_summary as _load_summary
 from procura.plans.suite import recent_runs as _recent_runs
 from procura.plans.suite import run_report_suite
 from procura.sources import catalog as CAT
-from procura.session import new_work_dir
+from procura.session import new_work_dir, scoped_conf
 from procura.sinks.store import OrderStore
 from procura.sources import tables
 
@@ -48,12 +48,15 @@ def clean_stage(spark: SparkSession, folder: str) -> DataFrame:
 
     Written as Parquet under the checkpoint folder and read back, so the
     many jobs over cleaned lines share one parse and keep a short lineage.
+    The parsing projection is very wide: fused into one generated method it
+    is too large for the JIT, so this one write runs with per-expression code.
     """
     key = (spark.sparkContext.applicationId, folder)
     with _LOCK:
         if key not in _CLEAN:
             path = new_work_dir(spark, "clean-lines")
-            K.clean_lines(lines(spark, folder), C.DEFAULT_AS_OF, keep_raw_dates=True).write.parquet(path)
+            with scoped_conf(spark, {"spark.sql.codegen.wholeStage": "false"}):
+                K.clean_lines(lines(spark, folder), C.DEFAULT_AS_OF, keep_raw_dates=True).write.parquet(path)
             _CLEAN[key] = spark.read.parquet(path)
         return _CLEAN[key]
 

@@ -25,25 +25,28 @@ def reader_for(suffix: Column, readers: dict[str, str] = READERS) -> Column:
     return expr
 
 
+def dispatch_columns() -> dict[str, Column]:
+    """Reader, snapshot marker, number style and rejection reason of ``file_name``."""
+    suffix = file_suffix(F.col("file_name"))
+    reader = reader_for(suffix)
+    snapshot = F.col("file_name").startswith(SNAPSHOT_PREFIX)
+    return {
+        "reader": reader,
+        "is_snapshot": snapshot,
+        "decimal_style": F.when(reader.isNull(), F.lit(None).cast("string"))
+        .when((reader == "workbook") | snapshot, F.lit("dot"))
+        .otherwise(F.lit("comma")),
+        "reason": F.when(reader.isNull(), F.concat(F.lit("unsupported format: ."), suffix)),
+    }
+
+
 def format_dispatch(files: DataFrame) -> DataFrame:
     """Classify each landed file by the reader its name selects.
 
     Workbooks and snapshots write numbers with a dot decimal point, other text
     exports with a decimal comma. Unsupported suffixes get a reason instead.
     """
-    suffix = file_suffix(F.col("file_name"))
-    reader = reader_for(suffix)
-    snapshot = F.col("file_name").startswith(SNAPSHOT_PREFIX)
-    return files.select(
-        "file_id",
-        reader.alias("reader"),
-        snapshot.alias("is_snapshot"),
-        F.when(reader.isNull(), F.lit(None).cast("string"))
-        .when((reader == "workbook") | snapshot, F.lit("dot"))
-        .otherwise(F.lit("comma"))
-        .alias("decimal_style"),
-        F.when(reader.isNull(), F.concat(F.lit("unsupported format: ."), suffix)).alias("reason"),
-    )
+    return files.select("file_id", *[c.alias(n) for n, c in dispatch_columns().items()])
 
 
 def header_mapping(files: DataFrame) -> DataFrame:
@@ -68,11 +71,10 @@ def file_catalog(files: DataFrame) -> DataFrame:
     The result is one narrow row per file, used as the dimension side of joins
     with export lines.
     """
-    dispatch = format_dispatch(files)
     mapped = mapped_columns(F.col("header"))
-    base = files.select("file_id", "file_name", "landed_at", mapped.alias("mapped_columns"))
-    out = base.join(dispatch, "file_id")
-    return out.select(
+    base = files.select("file_id", "file_name", "landed_at", *[c.alias(n) for n, c in dispatch_columns().items()],
+                        mapped.alias("mapped_columns"))
+    return base.select(
         "file_id", "file_name", "landed_at", "reader", "is_snapshot", "decimal_style", "reason",
         F.size("mapped_columns").cast("int").alias("n_mapped"),
         *[F.array_contains("mapped_columns", c).alias(f"_has_{c}") for c in ("unit_price_pen", "category")],
