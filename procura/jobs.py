@@ -34,6 +34,7 @@ from procura.sources import tables
 
 _STORES: dict[tuple[str, str], OrderStore] = {}
 _CLEAN: dict[tuple[str, str], DataFrame] = {}
+_SELECTED: dict[tuple[str, str], DataFrame] = {}
 _LATEST: dict[tuple[str, str], DataFrame] = {}
 _LOCK = threading.RLock()
 
@@ -135,7 +136,15 @@ def processor_brand_share(spark: SparkSession, folder: str) -> DataFrame:
 # -- dashboard ---------------------------------------------------------------------
 
 def _selected(spark: SparkSession, folder: str) -> DataFrame:
-    return D.select_by_filters(stored_orders(spark, folder), tables.saved_filters(spark, folder))
+    """Stored orders tagged with every saved filter that selects them, stored once per session."""
+    key = (spark.sparkContext.applicationId, folder)
+    with _LOCK:
+        if key not in _SELECTED:
+            path = new_work_dir(spark, "saved-filter-selection")
+            D.select_by_filters(stored_orders(spark, folder), tables.saved_filters(spark, folder)) \
+                .write.parquet(path)
+            _SELECTED[key] = spark.read.parquet(path)
+        return _SELECTED[key]
 
 
 def saved_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
