@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each constant reads the export tables registered as views under their own
 names and returns the same rows and columns as the query of the same name.

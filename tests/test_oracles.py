@@ -1,4 +1,4 @@
-"""Queries whose result plain SQL can state agree with their DuckDB reference SQL."""
+"""Queries whose result plain SQL can state agree with SQL that states their expected result."""
 
 from __future__ import annotations
 
