@@ -99,7 +99,41 @@ WITH lines AS (
 SELECT file_id, line_no, CAST(copies AS BIGINT) AS copies FROM ranked WHERE rn = 1
 """
 
+KEEP_PRICED_COMPUTING_ROWS_SQL = """
+WITH files AS (
+    SELECT file_id,
+           CASE WHEN lower(split_part(file_name, '.', -1)) = 'xlsx' OR starts_with(file_name, 'snapshot_')
+                THEN 'dot' ELSE 'comma' END AS style,
+           list_contains(list_transform(header, lambda h: trim(h, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))), 'Precio Unitario') AS has_price,
+           list_contains(list_transform(header, lambda h: trim(h, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))), 'Categoría') AS has_category
+    FROM export_files
+    WHERE lower(file_name) LIKE '%.csv' OR lower(file_name) LIKE '%.xlsx'
+), cells AS (
+    SELECT r.file_id, r.line_no, f.style, f.has_price, f.has_category,
+           trim(CASE WHEN r.unit_price_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.unit_price_pen END,
+                (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) AS price,
+           upper(trim(CASE WHEN r.category IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.category END,
+                      (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))) AS category
+    FROM export_rows r JOIN files f USING (file_id)
+), unprefixed AS (
+    SELECT *, CASE WHEN starts_with(price, 'S/.') THEN trim(substr(price, 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))
+                   ELSE price END AS p
+    FROM cells
+), canonical AS (
+    SELECT *, CASE WHEN style = 'comma' THEN replace(replace(p, '.', ''), ',', '.') ELSE p END AS num
+    FROM unprefixed
+), amounts AS (
+    SELECT *, CASE WHEN regexp_full_match(num, '-?[0-9]+([.][0-9]+)?')
+                   THEN round(TRY_CAST(num AS DECIMAL(38, 10)), 2) END AS amount
+    FROM canonical
+)
+SELECT file_id, line_no FROM amounts
+WHERE (NOT has_price OR (amount IS NOT NULL AND amount <> 0 AND abs(amount) < 1e16))
+  AND (NOT has_category OR coalesce(category IN ('COMPUTADORA DE ESCRITORIO', 'COMPUTADORA PORTATIL', 'COMPUTADORA TODO EN UNO', 'ESTACION DE TRABAJO', 'ESTACION DE TRABAJO PORTATIL'), false))
+"""
+
 ORACLES: dict[str, str] = {
+    "keep_priced_computing_rows": KEEP_PRICED_COMPUTING_ROWS_SQL,
     "header_mapping": HEADER_MAPPING_SQL,
     "distinct_export_lines": DISTINCT_EXPORT_LINES_SQL,
     "export_format_dispatch": EXPORT_FORMAT_DISPATCH_SQL,
