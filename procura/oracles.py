@@ -132,7 +132,45 @@ WHERE (NOT has_price OR (amount IS NOT NULL AND amount <> 0 AND abs(amount) < 1e
   AND (NOT has_category OR coalesce(category IN ('COMPUTADORA DE ESCRITORIO', 'COMPUTADORA PORTATIL', 'COMPUTADORA TODO EN UNO', 'ESTACION DE TRABAJO', 'ESTACION DE TRABAJO PORTATIL'), false))
 """
 
+NUMBERS_CTE = """
+WITH files AS (
+    SELECT file_id,
+           CASE WHEN lower(split_part(file_name, '.', -1)) = 'xlsx' OR starts_with(file_name, 'snapshot_')
+                THEN 'dot' ELSE 'comma' END AS style
+    FROM export_files
+    WHERE lower(file_name) LIKE '%.csv' OR lower(file_name) LIKE '%.xlsx'
+), canonical AS (
+    SELECT r.file_id, r.line_no,
+           CASE WHEN f.style = 'comma' THEN replace(replace(CASE WHEN starts_with(trim(CASE WHEN r.unit_price_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.unit_price_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.unit_price_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.unit_price_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.unit_price_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.unit_price_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END, '.', ''), ',', '.') ELSE CASE WHEN starts_with(trim(CASE WHEN r.unit_price_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.unit_price_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.unit_price_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.unit_price_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.unit_price_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.unit_price_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END END AS n_unit_price_pen,
+           CASE WHEN f.style = 'comma' THEN replace(replace(CASE WHEN starts_with(trim(CASE WHEN r.subtotal_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.subtotal_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.subtotal_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.subtotal_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.subtotal_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.subtotal_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END, '.', ''), ',', '.') ELSE CASE WHEN starts_with(trim(CASE WHEN r.subtotal_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.subtotal_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.subtotal_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.subtotal_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.subtotal_pen IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.subtotal_pen END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END END AS n_subtotal_pen,
+           CASE WHEN f.style = 'comma' THEN replace(replace(CASE WHEN starts_with(trim(CASE WHEN r.row_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.row_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.row_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.row_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.row_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.row_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END, '.', ''), ',', '.') ELSE CASE WHEN starts_with(trim(CASE WHEN r.row_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.row_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.row_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.row_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.row_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.row_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END END AS n_row_number,
+           CASE WHEN f.style = 'comma' THEN replace(replace(CASE WHEN starts_with(trim(CASE WHEN r.supplier_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.supplier_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.supplier_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.supplier_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.supplier_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.supplier_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END, '.', ''), ',', '.') ELSE CASE WHEN starts_with(trim(CASE WHEN r.supplier_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.supplier_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.supplier_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.supplier_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.supplier_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.supplier_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END END AS n_supplier_ruc,
+           CASE WHEN f.style = 'comma' THEN replace(replace(CASE WHEN starts_with(trim(CASE WHEN r.entity_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.entity_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.entity_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.entity_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.entity_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.entity_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END, '.', ''), ',', '.') ELSE CASE WHEN starts_with(trim(CASE WHEN r.entity_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.entity_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.entity_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.entity_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.entity_ruc IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.entity_ruc END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END END AS n_entity_ruc,
+           CASE WHEN f.style = 'comma' THEN replace(replace(CASE WHEN starts_with(trim(CASE WHEN r.delivery_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.delivery_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.delivery_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END, '.', ''), ',', '.') ELSE CASE WHEN starts_with(trim(CASE WHEN r.delivery_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.delivery_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.delivery_number IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_number END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END END AS n_delivery_number,
+           CASE WHEN f.style = 'comma' THEN replace(replace(CASE WHEN starts_with(trim(CASE WHEN r.delivery_quantity IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_quantity END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.delivery_quantity IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_quantity END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.delivery_quantity IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_quantity END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END, '.', ''), ',', '.') ELSE CASE WHEN starts_with(trim(CASE WHEN r.delivery_quantity IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_quantity END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 'S/.') THEN trim(substr(trim(CASE WHEN r.delivery_quantity IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_quantity END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), 4), (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE trim(CASE WHEN r.delivery_quantity IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '<NA>', '#N/A') THEN NULL ELSE r.delivery_quantity END, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) END END AS n_delivery_quantity
+    FROM export_rows r JOIN files f USING (file_id)
+)"""
+
+PARSE_MONEY_COLUMNS_SQL = NUMBERS_CTE + """
+SELECT file_id, line_no,
+           CASE WHEN regexp_full_match(n_unit_price_pen, '-?[0-9]+([.][0-9]+)?') AND abs(round(TRY_CAST(n_unit_price_pen AS DECIMAL(38, 10)), 2)) < 1e16 THEN CAST(round(TRY_CAST(n_unit_price_pen AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS unit_price_pen,
+           CASE WHEN regexp_full_match(n_subtotal_pen, '-?[0-9]+([.][0-9]+)?') AND abs(round(TRY_CAST(n_subtotal_pen AS DECIMAL(38, 10)), 2)) < 1e16 THEN CAST(round(TRY_CAST(n_subtotal_pen AS DECIMAL(38, 10)), 2) AS DECIMAL(18, 2)) END AS subtotal_pen
+FROM canonical
+"""
+
+PARSE_INTEGER_COLUMNS_SQL = NUMBERS_CTE + """
+SELECT file_id, line_no,
+           CASE WHEN regexp_full_match(n_row_number, '-?[0-9]+([.]0+)?') THEN TRY_CAST(split_part(n_row_number, '.', 1) AS BIGINT) END AS row_number,
+           CASE WHEN regexp_full_match(n_supplier_ruc, '-?[0-9]+([.]0+)?') THEN TRY_CAST(split_part(n_supplier_ruc, '.', 1) AS BIGINT) END AS supplier_ruc,
+           CASE WHEN regexp_full_match(n_entity_ruc, '-?[0-9]+([.]0+)?') THEN TRY_CAST(split_part(n_entity_ruc, '.', 1) AS BIGINT) END AS entity_ruc,
+           CASE WHEN regexp_full_match(n_delivery_number, '-?[0-9]+([.]0+)?') THEN TRY_CAST(split_part(n_delivery_number, '.', 1) AS INTEGER) END AS delivery_number,
+           CASE WHEN regexp_full_match(n_delivery_quantity, '-?[0-9]+([.]0+)?') THEN TRY_CAST(split_part(n_delivery_quantity, '.', 1) AS BIGINT) END AS delivery_quantity
+FROM canonical
+"""
+
 ORACLES: dict[str, str] = {
+    "parse_money_columns": PARSE_MONEY_COLUMNS_SQL,
+    "parse_integer_columns": PARSE_INTEGER_COLUMNS_SQL,
     "keep_priced_computing_rows": KEEP_PRICED_COMPUTING_ROWS_SQL,
     "header_mapping": HEADER_MAPPING_SQL,
     "distinct_export_lines": DISTINCT_EXPORT_LINES_SQL,
