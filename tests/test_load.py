@@ -80,3 +80,21 @@ def test_incremental_loads_equal_replay(spark):
                       "run_again", queue[0]["requested_at"], queue[0]["file_name"])
     assert again["loaded"] == 0
     assert step.orders().count() == b.count()
+
+
+def test_refresh_resumes_after_a_stop(spark):
+    from procura.plans.refresh import refresh_from_landing
+
+    folder = data_dir("odd")
+    rows, files = tables.export_rows(spark, folder), tables.export_files(spark, folder)
+    whole = OrderStore(spark, new_work_dir(spark, "test-refresh-whole"))
+    refresh_from_landing(whole, rows, files)
+    parts = OrderStore(spark, new_work_dir(spark, "test-refresh-parts"))
+    assert refresh_from_landing(parts, rows, files, max_files=2, chunk_files=1) == 2
+    refresh_from_landing(parts, rows, files, chunk_files=2)
+    assert refresh_from_landing(parts, rows, files) == 0
+    a, b = whole.orders().select(*COMPARED), parts.orders().select(*COMPARED)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    runs_a = sorted(tuple(r) for r in whole.run_log().drop("loaded_at").collect())
+    runs_b = sorted(tuple(r) for r in parts.run_log().drop("loaded_at").collect())
+    assert runs_a == runs_b
