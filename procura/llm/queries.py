@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.llm.decontamination import contamination, contamination_report
 from procura.llm.exact_dedup import duplicate_groups
+from procura.llm.language_id import identify_languages
+from procura.llm.language_model import score_texts
+from procura.llm.quality import score_quality
 from procura.llm.source_mixing import mix_sources
 from procura.llm.tables import table
 
 
+def fold(folds: int) -> Column:
+    """The part of the corpus that a document's id puts it in, from 0."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)), F.lit(0))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each text, by word counts and by the hidden Markov model; one part in seven is held out."""
+    scores = score_texts(table(spark, folder, "documents"), fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of each text, and its share; one part in four is held out."""
+    found = identify_languages(table(spark, folder, "documents"), fold(4) != 2)
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is good, and whether it passes at 0.3; one part in five is held out."""
+    scores = score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), fold(5) != 0)
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical texts; of each, the document with the largest id stays."""
     groups = duplicate_groups(table(spark, folder, "documents"), keep="largest")
