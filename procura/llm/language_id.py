@@ -7,10 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.chains import chain_sums
+from procura.llm.tables import place
 from procura.llm.text_batches import byte_classes, mixed, slices, span_keys, utf8, word_spans
 
 UNDETERMINED = "und"
@@ -113,8 +114,8 @@ def identify_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     """Label every word of every text with a language, and each text with the one most of its words have.
 
     Learns from rows where ``learn`` is true and the label isn't null: for each
-    language, the ``per_language`` rows whose ids hash lowest, among texts of
-    up to ``max_chars`` characters. A text of one language has that language in
+    language, a sample of about ``per_language`` texts, or all there are, of up
+    to ``max_chars`` characters. A text of one language has that language in
     all words; transitions come from texts spliced together.
 
     Returns ``id_col``, ``language``, ``score`` (the language's share of the
@@ -124,9 +125,9 @@ def identify_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     labelled = docs.where(learn & F.col(label_col).isNotNull() & (F.length(text_col) <= max_chars)) \
         .select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    first = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = labelled.withColumn("place", first).where(F.col("place") <= per_language).select("id", "label").distinct()
-    sample = texts.join(F.broadcast(chosen), "id").orderBy("id", "text").collect()  # at most per_language texts of max_chars each
+    numbers = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("texts"))
+    chosen = labelled.join(numbers, "label").where(place(F.col("id")) < per_language / F.col("texts")).select("id", "label").distinct()
+    sample = texts.join(F.broadcast(chosen), "id").orderBy("id", "text").collect()  # about per_language texts of up to max_chars each
     model = fit([r.text for r in sample], [r.label for r in sample])
     schema = f"id {texts.schema['id'].dataType.simpleString()}, language string, score double, shares map<string,double>"
     if not model.languages:

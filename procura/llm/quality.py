@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procura.llm.tables import place
 from procura.llm.text_batches import SPACED, slices, span_keys, utf8, word_spans
 
 #: Kinds of bytes whose shares describe a text; everything else counts as a symbol.
@@ -95,13 +96,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     """The probability, from 0 to 1, that each whole text of ``docs`` has label 1 (good).
 
     Learns from the rows of ``labels`` where ``learn`` (over its columns) is
-    true and neither id nor label is null: the ``max_labelled`` whose ids hash
-    lowest. Null texts score like empty ones. Without labels every score is 0.5.
+    true and neither id nor label is null, or from a sample of about
+    ``max_labelled`` of them. Null texts score like empty ones. Without labels every score is 0.5.
     Returns ``id_col`` and ``score``.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     chosen = labels.where(learn & F.col(id_col).isNotNull() & F.col(label_col).isNotNull()) \
-        .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label")).orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled)
+        .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label"))
+    chosen = chosen.where(place(F.col("id")) < max_labelled / max(1, chosen.count()))
     kind = texts.schema["id"].dataType.simpleString()
 
     def describe(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from procura.llm.decontamination import contamination, contamination_report
 from procura.llm.exact_dedup import duplicate_groups
+from procura.llm.jaccard_join import near_duplicates
 from procura.llm.language_id import identify_languages
 from procura.llm.language_model import score_texts
 from procura.llm.quality import score_quality
@@ -37,6 +38,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts connected by sharing 85 % of their runs of four words."""
+    return near_duplicates(table(spark, folder, "documents"), width=4, percent=85)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical texts; of each, the document with the largest id stays."""
     groups = duplicate_groups(table(spark, folder, "documents"), keep="largest")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from procura.session import new_work_dir
 
@@ -21,3 +22,8 @@ def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def place(id_: Column) -> Column:
+    """A fixed place between 0 and 1 for each id, evenly spread: those below a share make a sample of that share."""
+    return F.pmod(F.xxhash64(id_), F.lit(1 << 32)) / float(1 << 32)
