@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from procura.llm.language_id import identify_languages
 from procura.llm.language_model import score_texts
 from procura.llm.quality import score_quality
 from procura.llm.source_mixing import mix_sources
+from procura.llm.surrogates import replace_personal_data
 from procura.llm.tables import table
 
 
@@ -38,6 +41,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def texts_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with personal data replaced by surrogates; the key comes from SURROGATE_KEY, else it is fixed, which only suits public data."""
+    return replace_personal_data(table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "public").encode())
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Texts connected by sharing 85 % of their runs of four words."""
     return near_duplicates(table(spark, folder, "documents"), width=4, percent=85)
