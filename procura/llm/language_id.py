@@ -87,7 +87,7 @@ def fit(texts: list[str], languages: list[str], size: int = 1 << 18, epochs: int
 def label(rows: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     """For each text the language with the largest share of its words, that share, and all shares."""
     n = len(model.languages)
-    for batch in slices(rows):
+    for batch in slices(rows, max_bytes=4 << 20):
         data, offsets = utf8(batch.column(1))
         begins, ends, bounds = word_spans(data, offsets, LETTERS)
         total = np.zeros((len(begins), n), np.float32)
@@ -125,8 +125,9 @@ def identify_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     labelled = docs.where(learn & F.col(label_col).isNotNull() & (F.length(text_col) <= max_chars)) \
         .select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    # One row for each language, as many as the model has columns.
     numbers = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("texts"))
-    chosen = labelled.join(numbers, "label").where(place(F.col("id")) < per_language / F.col("texts")).select("id", "label").distinct()
+    chosen = labelled.join(F.broadcast(numbers), "label").where(place(F.col("id")) < per_language / F.col("texts")).select("id", "label").distinct()
     sample = texts.join(F.broadcast(chosen), "id").orderBy("id", "text").collect()  # about per_language texts of up to max_chars each
     model = fit([r.text for r in sample], [r.label for r in sample])
     schema = f"id {texts.schema['id'].dataType.simpleString()}, language string, score double, shares map<string,double>"
