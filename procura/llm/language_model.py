@@ -8,17 +8,18 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.chains import chain_sums
-from procura.llm.tables import stored
+from procura.llm.tables import place, stored
 from procura.llm.text_batches import SPACED, mixed, slices, span_keys, utf8, word_spans
 
 #: Classes that a word's form decides: the top bits of its key. Frequent words have classes of their own after them, the text's end comes last.
 FORM_BITS = 10
 FORMS = 1 << FORM_BITS
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 #: The longest text that Baum-Welch may start on.
 WARM_UP_BYTES = 20_000
 
@@ -122,60 +123,57 @@ def train_part(rows: Iterator[pa.RecordBatch], chain: Chain, frequent: Frequent)
         yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["counts"])
 
 
-def score_part(rows: Iterator[pa.RecordBatch], chain: Chain, frequent: Frequent, own_from: int, sizes: np.ndarray,
-               shards: int) -> Iterator[pa.RecordBatch]:
-    """A row for each text with all that frequent words and the chain say, and a row for each shard with the words to look up there."""
-    for batch in slices(rows, text=2, max_bytes=SLICE_BYTES):
-        data, offsets = utf8(batch.column(2))
+def score_part(rows: Iterator[pa.RecordBatch], chain: Chain, frequent: Frequent, sizes: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    """For each slice of the texts a row with their ids and sums so far, and a row for each shard with the rare words to look up there."""
+    task = TaskContext.get().partitionId() if TaskContext.get() else 0
+    for number, batch in enumerate(slices(rows, max_bytes=SLICE_BYTES)):
+        data, offsets = utf8(batch.column(1))
         begins, ends, bounds = word_spans(data, offsets, SPACED)
         keys = word_keys(data, begins, ends)
-        classes, counts, frequent_word = classes_of(keys, frequent)
-        sums = chain_sums(chain.emit.T[with_ends(classes, bounds, chain.emit.shape[1] - 1)[0]].astype(np.float32),
-                          bounds + np.arange(len(bounds)), chain.start, chain.move, backward=False)
-        add = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
-        by_form = classes < own_from
+        classes, counts, often = classes_of(keys, frequent)
+        whole, whole_bounds = with_ends(classes, bounds, chain.emit.shape[1] - 1)
+        sums = chain_sums(chain.emit.T[whole].astype(np.float32), whole_bounds, chain.start, chain.move, backward=False)
         logs = np.log10(counts + 1.0)
-        ids, marks = batch.column(0), batch.column(1)
-        yield part_rows(ids, marks, n_words=np.diff(bounds), known=add(frequent_word), count_logs=add(logs),
-                        score=sums.log_sums / np.log(10) + add(by_form * (logs - np.log10(sizes[np.minimum(classes, FORMS - 1)]))))
-        rare = np.flatnonzero(~frequent_word)
-        text = np.repeat(np.arange(len(batch)), np.diff(bounds))[rare]
+        within = np.where(classes < FORMS, logs - np.log10(sizes[np.minimum(classes, FORMS - 1)]), 0)
+        add = lambda values: np.diff(np.concatenate([[0.0], np.cumsum(values)])[bounds])
+        own = np.stack([np.diff(bounds), add(often), add(logs), sums.log_sums / np.log(10) + add(within)])
+        rare = np.flatnonzero(~often)
+        text = np.repeat(np.arange(len(batch), dtype=np.uint32), np.diff(bounds))[rare]
         shard = shard_of(keys[rare], shards).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            use = order[cuts[k]: cuts[k + 1]]
-            texts, where = np.unique(text[use], return_inverse=True)
-            yield part_rows(ids.take(pa.array(texts[:1])), marks.take(pa.array(texts[:1])), shard=k, keys=keys[rare[use]].tobytes(),
-                            texts=where.astype(np.uint32).tobytes(), ids=ids.take(pa.array(texts)), marks=marks.take(pa.array(texts)))
-
-
-SUMS = {"n_words": pa.int64(), "known": pa.int64(), "count_logs": pa.float64(), "score": pa.float64()}
-
-
-def part_rows(id_: pa.Array, mark: pa.Array, **values) -> pa.RecordBatch:
-    """Rows of ``score_part``: what isn't given is null."""
-    n = len(id_)
-    columns = [id_, mark, *(pa.array(values[k], t) if k in values else pa.nulls(n, t) for k, t in SUMS.items())]
-    wide = (("shard", pa.int64()), ("keys", pa.binary()), ("texts", pa.binary()))
-    columns += [pa.array([values[k]], t) if k in values else pa.nulls(n, t) for k, t in wide]
-    for k, t in (("ids", id_.type), ("marks", mark.type)):
-        columns.append(pa.ListArray.from_arrays(pa.array([0, len(values[k])], pa.int32()), values[k]) if k in values else pa.nulls(n, pa.list_(t)))
-    return pa.RecordBatch.from_arrays(columns, ["id", "mark", *SUMS, "shard", "keys", "texts", "ids", "marks"])
+        asked = np.flatnonzero(np.diff(cuts))
+        parts = [order[cuts[k]: cuts[k + 1]] for k in asked]
+        yield pa.RecordBatch.from_arrays([
+            pa.array([task << 32 | number] * (len(asked) + 1), pa.int64()), pa.array([None, *asked.tolist()], pa.int64()),
+            pa.array([None, *(keys[rare[x]].tobytes() for x in parts)], pa.binary()), pa.array([None, *(text[x].tobytes() for x in parts)], pa.binary()),
+            pa.ListArray.from_arrays(pa.array([0] + [len(batch)] * (len(asked) + 1), pa.int32()), batch.column(0)),
+            pa.array([own.tobytes(), *[None] * len(asked)], pa.binary())], ["slice", "shard", "keys", "texts", "ids", "sums"])
 
 
 def look_up(asked: pd.DataFrame, vocabulary: pd.DataFrame) -> pd.DataFrame:
-    """For each text with words in this shard: how many are known, and the sum of log10(count + 1)."""
-    out = []
-    keys = joined(vocabulary["keys"], np.uint64)
-    counts = joined(vocabulary["counts"], np.int64)
-    for want, texts, ids, marks in zip(asked["keys"], asked["texts"], asked["ids"], asked["marks"]):
-        want, texts = np.frombuffer(want, np.uint64), np.frombuffer(texts, np.uint32)
+    """For the texts of each slice that have words in this shard: how many are known, and the sum of log10(count + 1)."""
+    keys, counts = joined(vocabulary["keys"], np.uint64), joined(vocabulary["counts"], np.int64)
+    texts, sums = [], []
+    for want, text in zip(asked["keys"], asked["texts"]):
+        want = np.frombuffer(want, np.uint64)
         at = np.minimum(np.searchsorted(keys, want), max(len(keys) - 1, 0))
         count = np.where(keys[at] == want, counts[at], 0) if len(keys) else np.zeros(len(want), np.int64)
-        logs = np.bincount(texts, np.log10(count + 1.0), len(ids))
-        out.append(pd.DataFrame({"id": ids, "mark": marks, "known": np.bincount(texts, count > 0, len(ids)).astype(np.int64), "count_logs": logs, "score": logs}))
-    return pd.concat(out) if out else pd.DataFrame({"id": [], "mark": [], "known": [], "count_logs": [], "score": []})
+        one, where = np.unique(np.frombuffer(text, np.uint32), return_inverse=True)
+        texts.append(one.tobytes())
+        sums.append(np.stack([np.bincount(where, count > 0), np.bincount(where, np.log10(count + 1.0))]).tobytes())
+    return pd.DataFrame({"slice": asked["slice"], "texts": texts, "sums": sums})
+
+
+def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+    """The texts of one slice with everything added that the shards have found."""
+    own = parts[parts["ids"].notna()].iloc[0]
+    total = np.frombuffer(own["sums"], float).reshape(4, -1).copy()
+    for text, sums in zip(parts["texts"], parts["sums"]):
+        if text is not None:
+            known, logs = np.frombuffer(sums, float).reshape(2, -1)
+            total[1:, np.frombuffer(text, np.uint32)] += [known, logs, logs]
+    return pd.DataFrame({"id": list(own["ids"]), "words": total[0].astype(np.int64), "known": total[1].astype(np.int64), "count_logs": total[2], "score": total[3]})
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", states: int = 8, passes: int = 2,
@@ -187,21 +185,21 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     word: the ``own_classes`` most frequent words have classes of their own,
     all others share one by form. A word's probability in its class comes from
     its count in all training texts plus one, with one more type for all unknown
-    words. Baum-Welch starts on ``warm_up`` short texts; then each of ``passes``
+    words. Baum-Welch starts on about ``warm_up`` short texts; then each of ``passes``
     passes over all training texts sums expected counts within and across tasks.
 
     The vocabulary grows with the corpus, so it stays dealt into shards. Words
     with at least ``frequent_share`` of all tokens go to every task (1 /
     ``frequent_share`` words at most); texts ask the shards for the others.
 
-    Returns one row for each distinct id and text: ``id_col``, ``n_tokens``,
+    Returns a row for each text: ``id_col``, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability by add-one word counts) and ``score`` (by this model).
     Null texts are empty: only their end counts.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     training = docs.where(learn).select(F.col(id_col).alias("id"), text.alias("text"))
     n_texts, size = training.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     shards = max(8, -(-(size or 0) // shard_bytes))
@@ -212,12 +210,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     words, types = vocabulary.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
     tokens, types = words + n_texts, types + (n_texts > 0)
     frequent = find_frequent(vocabulary, max(1.0, words * frequent_share), own_classes)
-    own_from, end = FORMS, FORMS + own_classes
+    end = FORMS + own_classes
     sizes = form_sizes(vocabulary, frequent)
 
     shared = spark.sparkContext.broadcast(tuple(frequent))
     chain = first_chain(states, end + 1)
-    sample = training.where(F.octet_length("text") <= WARM_UP_BYTES).orderBy(F.xxhash64("id"), "id").limit(warm_up).select("text").toPandas()
+    sample = training.where((F.octet_length("text") <= WARM_UP_BYTES) & (place(F.col("id")) < warm_up / max(1, n_texts))).orderBy("id").toPandas()
     if len(sample):
         data, offsets = utf8(pa.array(sample["text"], pa.string()))
         begins, ends, bounds = word_spans(data, offsets, SPACED)
@@ -231,22 +229,18 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     model = spark.sparkContext.broadcast((tuple(chain), sizes))
     kind = texts.schema["id"].dataType.simpleString()
-    parts = texts.mapInArrow(lambda rows: score_part(rows, Chain(*model.value[0]), Frequent(*shared.value), own_from, model.value[1], shards),
-                             f"id {kind}, mark long, n_words long, known long, count_logs double, score double, shard long, keys binary, "
-                             f"texts binary, ids array<{kind}>, marks array<long>")
-    parts = stored(parts, "text-parts")
-    asked = parts.where(F.col("shard").isNotNull()).select("shard", "keys", "texts", "ids", "marks")
-    found = asked.groupBy("shard").cogroup(vocabulary.select("shard", "keys", "counts").groupBy("shard")).applyInPandas(
-        look_up, f"id {kind}, mark long, known long, count_logs double, score double")
-    own = parts.where(F.col("shard").isNull()).select("id", "mark", "n_words", "known", "count_logs", "score")
-    whole = own.unionByName(found.withColumn("n_words", F.lit(None).cast("long"))).groupBy("id", "mark").agg(
-        F.count("n_words").alias("copies"), *[F.sum(c).alias(c) for c in SUMS])
-    each = {c: F.col(c) / F.col("copies") for c in SUMS}
-    n_tokens = each["n_words"].cast("long") + 1
-    return whole.select(F.col("id").alias(id_col), n_tokens.alias("n_tokens"), (each["known"].cast("long") + int(n_texts > 0)).alias("n_known"),
+    parts = stored(texts.mapInArrow(lambda rows: score_part(rows, Chain(*model.value[0]), Frequent(*shared.value), model.value[1], shards),
+                                    f"slice long, shard long, keys binary, texts binary, ids array<{kind}>, sums binary"), "text-parts")
+    asked = parts.where(F.col("shard").isNotNull()).select("slice", "shard", "keys", "texts")
+    found = asked.groupBy("shard").cogroup(vocabulary.select("shard", "keys", "counts").groupBy("shard")) \
+        .applyInPandas(look_up, "slice long, texts binary, sums binary")
+    own = parts.where(F.col("shard").isNull()).select("slice", "ids", "sums")
+    whole = own.unionByName(found, allowMissingColumns=True).groupBy("slice").applyInPandas(
+        add_up, f"id {kind}, words long, known long, count_logs double, score double")
+    n_tokens = F.col("words") + 1
+    return whole.select(F.col("id").alias(id_col), n_tokens.alias("n_tokens"), (F.col("known") + int(n_texts > 0)).alias("n_known"),
                         F.lit(tokens).cast("long").alias("train_tokens"),
-                        (each["count_logs"] + float(np.log10(n_texts + 1)) - n_tokens * float(np.log10(tokens + types + 1))).alias("base_score"),
-                        each["score"].alias("score"))
+                        (F.col("count_logs") + float(np.log10(n_texts + 1)) - n_tokens * float(np.log10(tokens + types + 1))).alias("base_score"), "score")
 
 
 def find_frequent(vocabulary: DataFrame, least: float, own_classes: int) -> Frequent:
