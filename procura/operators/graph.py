@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from procura.operators import cleaning as K
 
 
-def supplier_identity_clusters(lines: DataFrame, max_rounds: int = 100, cleaned: bool = False,
+def supplier_identity_clusters(lines: DataFrame, cleaned: bool = False,
                                work: str | None = None) -> DataFrame:
     """Group supplier tax ids linked, directly or through chains, by shared legal names.
 
     Nodes are distinct names and tax ids; every line with both links them.
     Labels (the smallest tax id reachable) propagate name -> tax id -> name
-    with grouped minimums until no label changes; each round is checkpointed
+    with grouped minimums, and each tax id also takes the label of its label,
+    so long chains shorten fast, until no label changes; each round is checkpointed
     so the lineage stays short. One row per tax id: ``cluster_id``, the number
     of tax ids and of names in its component. ``work`` names a folder for the
     per-round tables (written there instead of checkpointed when given).
@@ -35,19 +36,18 @@ def supplier_identity_clusters(lines: DataFrame, max_rounds: int = 100, cleaned:
         F.col("supplier_ruc").alias("ruc"), F.col("supplier_name").alias("name"))
     edges = keep(parsed.where(F.col("ruc").isNotNull() & F.col("name").isNotNull()).distinct())
     labels = keep(parsed.where(F.col("ruc").isNotNull()).select("ruc").distinct().withColumn("label", F.col("ruc")))
-    for _ in range(max_rounds):
+    while True:
         name_label = edges.join(labels, "ruc").groupBy("name").agg(F.min("label").alias("label"))
         via_names = edges.join(name_label, "name").groupBy("ruc").agg(F.min("label").alias("_new"))
         updated = labels.join(via_names, "ruc", "left") \
             .select("ruc", F.least("label", F.coalesce("_new", "label")).alias("label"), "label") \
             .toDF("ruc", "label", "_old")
-        updated = keep(updated)
+        hop = labels.toDF("label", "_hop")
+        updated = keep(updated.join(hop, "label", "left").select("ruc", F.least("label", "_hop").alias("label"), "_old"))
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.select("ruc", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"supplier clusters did not converge in {max_rounds} rounds")
     rucs = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rucs_in_cluster"))
     names = edges.join(labels, "ruc").select("label", "name").distinct() \
         .groupBy("label").agg(F.count(F.lit(1)).alias("names_in_cluster"))
