@@ -210,7 +210,7 @@ def file_reconciliation(lines: DataFrame, catalog: DataFrame, run_log: DataFrame
         (F.count_distinct(C.ORDER_KEY) + F.max(F.col(C.ORDER_KEY).isNull().cast("int"))).alias("batch_rows"))
     loaded = run_log.groupBy(F.col("source_file").alias("file_name")).agg(F.sum("records_loaded").alias("loaded"))
     files = catalog.where(F.col("reader").isNotNull()).select("file_id", "file_name")
-    out = files.join(per_file, "file_id").join(batch, "file_id", "left").join(loaded, "file_name", "left")
+    out = files.join(per_file, "file_id", "left").fillna(0, ["rows_read", "dropped_by_price", "dropped_by_category"]).join(batch, "file_id", "left").join(loaded, "file_name", "left")
     b = F.coalesce("batch_rows", F.lit(0)).cast("bigint")
     ld = F.coalesce("loaded", F.lit(0)).cast("bigint")
     return out.select("file_id", "rows_read", "dropped_by_price", "dropped_by_category",

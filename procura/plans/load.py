@@ -97,7 +97,6 @@ def replay_requests(store: OrderStore, lines: DataFrame, requests: DataFrame, fi
         F.when(ok, F.lit("success")).otherwise(F.lit("error")).alias("status"),
         "request_id", "active_spend_added",
     ), "runs")
-    store.append("run_log", runs.select(*C.RUN_LOG_SCHEMA.fieldNames()))
     store.append("load_effects", runs.select(
         "run_id", "loaded_at", F.col("request_id").cast("bigint").alias("run_order"),
         "records_loaded", "records_skipped", "active_spend_added",
@@ -119,6 +118,7 @@ def replay_requests(store: OrderStore, lines: DataFrame, requests: DataFrame, fi
         F.lit(0).cast("bigint").alias("igv_flag"),
     )
     store.append("quality_flags", quality)
+    store.append("run_log", runs.select(*C.RUN_LOG_SCHEMA.fieldNames()))  # last: runs in it are complete
     return store
 
 

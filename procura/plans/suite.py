@@ -33,7 +33,7 @@ def run_report_suite(orders: DataFrame, out_dir: str, reports=REPORTS) -> DataFr
                 F.lit(name).alias("report"), F.lit("ok").alias("status"),
                 F.lit(None).cast("string").alias("error"), "row_json"))
         except Exception as exc:
-            errors.append((name, "error", str(exc).splitlines()[0][:500], None))
+            errors.append((name, "error", str(exc), None))
     if errors:
         parts.append(spark.createDataFrame(errors, SUITE_SCHEMA))
     if not parts:

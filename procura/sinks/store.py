@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,37 +109,32 @@ class OrderStore:
         return self.spark.createDataFrame([row], schema)
 
     def log_run(self, run_id, loaded_at, source_file, loaded, skipped, status, run_order=0, spend=None):
-        self.append("run_log", self._one_row(
-            C.RUN_LOG_SCHEMA, (run_id, loaded_at, source_file, loaded, skipped, C.PIPELINE_VERSION, status)))
+        """Write the run's audit rows, the run log last: a run that is in it is complete."""
         self.append("load_effects", self._one_row(
             LOAD_EFFECTS_SCHEMA, (run_id, loaded_at, run_order, loaded, skipped, spend)))
+        self.append("run_log", self._one_row(
+            C.RUN_LOG_SCHEMA, (run_id, loaded_at, source_file, loaded, skipped, C.PIPELINE_VERSION, status)))
 
     def load_batch(self, batch: DataFrame, run_id: str, loaded_at, source_file: str | None,
                    run_order: int = 0) -> dict:
         """Append the batch rows whose ``order_id`` is not yet stored, then audit the run.
 
-        One job writes the new rows and, through an observation, counts the
-        batch, its flags, the rows appended and their active spend. On a write
+        The batch and its new rows are written as work tables, from which the
+        counts come, so an empty batch counts as 0 rows. On a write
         failure an ``error`` run row is logged and the exception re-raised.
         """
         self.create()
-        flags = Observation(f"batch_{run_id}")
-        added = Observation(f"added_{run_id}")
-        seen = batch.observe(
-            flags, F.count(F.lit(1)).alias("total_records"),
-            *[F.count_if(F.col(c)).alias(c) for c in C.FLAG_COLUMNS],
-            F.count_if(F.greatest(*[F.col(c) for c in C.FLAG_COLUMNS])).alias("flagged"),
-        )
-        stored = self.orders().select(F.col(C.ORDER_KEY).alias("_stored_key"))
-        new = seen.join(stored, seen[C.ORDER_KEY].eqNullSafe(stored["_stored_key"]), "left_anti")
-        new = new.observe(added, F.count(F.lit(1)).alias("loaded"),
-                          F.sum(F.when(is_active(), F.col("subtotal_pen"))).alias("spend"))
         try:
+            batch = self.materialize(batch, "batch")
+            known = self.orders().select(F.col(C.ORDER_KEY).alias("_stored_key"))
+            new = self.materialize(batch.join(known, batch[C.ORDER_KEY].eqNullSafe(known["_stored_key"]), "left_anti"), "new_orders")
+            b = batch.agg(F.count(F.lit(1)).alias("total_records"), *[F.count_if(F.col(c)).alias(c) for c in C.FLAG_COLUMNS],
+                          F.count_if(F.greatest(*[F.col(c) for c in C.FLAG_COLUMNS])).alias("flagged")).first().asDict()
+            a = new.agg(F.count(F.lit(1)).alias("loaded"), F.sum(F.when(is_active(), F.col("subtotal_pen"))).alias("spend")).first().asDict()
             self.append_orders(new, F.lit(run_id))
         except Exception:
             self.log_run(run_id, loaded_at, source_file, 0, 0, "error", run_order)
             raise
-        b, a = flags.get, added.get
         loaded = int(a.get("loaded") or 0)
         total = int(b.get("total_records") or 0)
         self.append("quality_flags", self._one_row(C.QUALITY_SCHEMA, (
