@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from procura import config as C
 from procura.functions.dates import utc_wall_time
 from procura.operators import cleaning as K
+from procura.operators.quantiles import medians
 from procura.operators.reports import active_orders
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -69,12 +70,13 @@ def processor_price_trend(orders: DataFrame) -> DataFrame:
     a = active_orders(orders)
     for c in [*keys, "unit_price_pen"]:
         a = a.where(F.col(c).isNotNull())
-    return a.groupBy(*keys).agg(
+    ranges = a.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.min("unit_price_pen").alias("min_unit_price"),
         F.max("unit_price_pen").alias("max_unit_price"),
-        F.median("unit_price_pen").cast("double").alias("median_unit_price"),
     )
+    middle = medians(a, keys, "unit_price_pen", "_median").drop("_rows")
+    return ranges.join(middle, keys).withColumn("median_unit_price", F.col("_median").cast("double")).drop("_median")
 
 
 def unit_price_outliers(orders: DataFrame, min_rows: int = 5, threshold: float = 5.0) -> DataFrame:
@@ -82,16 +84,15 @@ def unit_price_outliers(orders: DataFrame, min_rows: int = 5, threshold: float =
     a = active_orders(orders).where(F.col("spec_model").isNotNull() & F.col("unit_price_pen").isNotNull()) \
         .select("order_id", "product_category", "spec_model", "unit_price_pen")
     keys = ["product_category", "spec_model"]
-    med = a.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.median("unit_price_pen").alias("_m")) \
-        .where(F.col("_n") >= min_rows)
+    med = medians(a, keys, "unit_price_pen", "_m").where(F.col("_rows") >= min_rows).drop("_rows")
 
     m = med.withColumnsRenamed({"product_category": "_c", "spec_model": "_sm"})
     with_m = a.join(m, a["product_category"].eqNullSafe(m["_c"]) & (a["spec_model"] == m["_sm"])).drop("_c", "_sm")
-    dev = with_m.withColumn("_dev", F.abs(F.col("unit_price_pen").cast("double") - F.col("_m")))
-    mad = dev.groupBy(*keys).agg(F.median("_dev").alias("_mad")) \
+    dev = with_m.withColumn("_dev", F.abs(F.col("unit_price_pen") - F.col("_m")))
+    mad = medians(dev, keys, "_dev", "_mad").drop("_rows") \
         .withColumnsRenamed({"product_category": "_c", "spec_model": "_sm"})
     scored = dev.join(mad, dev["product_category"].eqNullSafe(mad["_c"]) & (dev["spec_model"] == mad["_sm"]))
-    z = (F.col("unit_price_pen").cast("double") - F.col("_m")) / (F.lit(1.4826) * F.col("_mad"))
+    z = (F.col("unit_price_pen") - F.col("_m")).cast("double") / (F.lit(1.4826) * F.col("_mad").cast("double"))
     out = scored.withColumn("robust_z", z).where((F.col("_mad") > 0) & (F.abs(F.col("robust_z")) > threshold))
     return out.select("order_id", "product_category", "spec_model", "unit_price_pen",
                       F.col("_m").cast("double").alias("median_price"), "robust_z")
@@ -147,8 +148,8 @@ def order_delivery_totals(lines: DataFrame) -> DataFrame:
     kept = K.keep_priced_computing(K.parse_values(lines.select(
         "*", *[F.col(c).alias(f"_raw_{c}") for c in C.RAW_COLUMNS])))
     raw = [f"_raw_{c}" for c in C.RAW_COLUMNS]
-    payload = F.struct(C.ORDER_KEY, "file_id", "_landed_at", "delivery_quantity", "subtotal_pen")
-    distinct = kept.groupBy(*raw).agg(F.max_by(payload, F.struct(*K.FILE_ORDER)).alias("_l")).select("_l.*")
+    last = [F.max_by(c, "_position").alias(c) for c in ("file_id", "_landed_at", "delivery_quantity", "subtotal_pen")]
+    distinct = kept.groupBy(*raw).agg(*last).withColumnRenamed(f"_raw_{C.ORDER_KEY}", C.ORDER_KEY)
     per_file = distinct.where(F.col(C.ORDER_KEY).isNotNull()).groupBy(C.ORDER_KEY, "file_id").agg(
         F.max("_landed_at").alias("_landed_at"),
         F.count(F.lit(1)).alias("delivery_lines"),

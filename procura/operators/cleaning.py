@@ -9,6 +9,7 @@ map-side combine (``max_by``), so a hot order id cannot overload one task.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
@@ -32,7 +33,8 @@ def export_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
 
     Adds ``_source_file``, ``_landed_at``, ``_decimal_style`` and whether the
     file's header has the price and category columns (``_has_unit_price_pen``,
-    ``_has_category``). Only lines of readable files are kept.
+    ``_has_category``), and ``_position``, a number that follows file order.
+    Only lines of readable files are kept.
     """
     cat = file_catalog(files).where(F.col("reader").isNotNull()).select(
         "file_id",
@@ -41,9 +43,12 @@ def export_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
         F.col("decimal_style").alias("_decimal_style"),
         "_has_unit_price_pen",
         "_has_category",
+        # A window over the catalogue, one short row per file; not run unless a job uses positions.
+        F.row_number().over(Window.orderBy("landed_at", "file_id")).alias("_file_position"),
     )
     lines = rows.select("file_id", "line_no", *[null_tokens(F.col(c)).alias(c) for c in C.RAW_COLUMNS])
-    return join_small(spread(lines), cat, "file_id")
+    position = F.col("_file_position").cast("decimal(18,0)") * F.lit(Decimal(10**19)) + F.col("line_no")
+    return join_small(spread(lines), cat, "file_id").withColumn("_position", position.cast("decimal(38,0)")).drop("_file_position")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -214,7 +219,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     order and ``copies``, the group size. Lines that differ in any cell, even
     in case or white space, are distinct.
     """
-    last = F.max_by(F.struct("file_id", "line_no"), F.struct(*FILE_ORDER))
-    groups = lines.groupBy(*C.RAW_COLUMNS).agg(last.alias("_last"), F.count(F.lit(1)).alias("copies"))
-    return groups.select(F.col("_last.file_id").alias("file_id"), F.col("_last.line_no").alias("line_no"),
-                         F.col("copies").cast("bigint"))
+    last = [F.max_by(c, "_position").alias(c) for c in ("file_id", "line_no")]
+    groups = lines.groupBy(*C.RAW_COLUMNS).agg(*last, F.count(F.lit(1)).alias("copies"))
+    return groups.select("file_id", "line_no", "copies")

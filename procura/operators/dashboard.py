@@ -3,8 +3,9 @@
 A saved filter pairs five facets with value lists (an empty list selects every
 non-NULL value, or every row when the column is NULL throughout the table) and
 can hide cancelled and zero-valued orders. Filters are compiled to column
-predicates; one scan tags each stored row with the ids of the filters it
-passes, and every view is then an ordinary ``groupBy(filter_id, ...)``.
+predicates; one scan lists in each stored row the ids of the filters it
+passes, and every view expands that list over its own few columns and is then
+an ordinary ``groupBy(filter_id, ...)``.
 
 Within a view, rows with a NULL grouping column are dropped, ``order_count``
 counts non-NULL ``order_id``, sums ignore NULLs and are 0 when nothing is
@@ -31,8 +32,11 @@ FACETS: list[tuple[str, str]] = [
 ]
 # Facets offered as selectable values on the dashboard.
 DOMAIN_FACETS: list[str] = ["order_year", "delivery_department", "framework_code", "product_category"]
-# Saved filters evaluated per scan; more filters are evaluated in further scans.
-FILTERS_PER_SCAN = 200
+# Stored columns that the views read.
+VIEW_COLUMNS: list[str] = [
+    "order_id", "order_status", "published_date", "order_ym", "value_tier", "subtotal_pen", "supplier_name", "entity_name",
+    "delivery_department", "delivery_quantity", "product_brand", *C.SPEC_COLUMNS, *C.FLAG_COLUMNS,
+]
 
 
 def facet_presence(orders: DataFrame) -> dict[str, bool]:
@@ -57,23 +61,22 @@ def filter_predicate(f, present: dict[str, bool]) -> Column:
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 
-def _tag(orders: DataFrame, filters: list, predicate) -> DataFrame:
-    parts = []
-    for i in range(0, len(filters), FILTERS_PER_SCAN):
-        chunk = filters[i:i + FILTERS_PER_SCAN]
-        ids = F.array_compact(F.array(*[F.when(predicate(f), F.lit(int(f["filter_id"]))) for f in chunk]))
-        parts.append(orders.withColumn("filter_id", F.explode(ids)))
-    if not parts:
-        return orders.withColumn("filter_id", F.lit(None).cast("bigint")).limit(0)
-    return reduce(DataFrame.unionByName, parts)
+def _filter_ids(filters: list, predicate) -> Column:
+    """Ids of the filters that select a row."""
+    tests = [F.when(predicate(f), F.lit(int(f["filter_id"])).cast("bigint")) for f in filters]
+    return F.array_compact(F.array(*tests)) if tests else F.array().cast("array<bigint>")
 
 
-def select_by_filters(orders: DataFrame, filters: DataFrame) -> DataFrame:
-    """Stored rows tagged with ``filter_id``, once per saved filter that selects them."""
+def tag_with_filters(orders: DataFrame, filters: DataFrame) -> DataFrame:
+    """The view columns of every stored row that a saved filter selects, with ``filter_ids``, the list of those filters."""
     present = facet_presence(orders)
-    rows = filters.collect()
-    return _tag(orders, rows, lambda f: filter_predicate(f, present)).withColumn(
-        "filter_id", F.col("filter_id").cast("bigint"))
+    ids = _filter_ids(filters.collect(), lambda f: filter_predicate(f, present))
+    return orders.select(*VIEW_COLUMNS, ids.alias("filter_ids")).where(F.size("filter_ids") > 0)
+
+
+def per_filter(tagged: DataFrame) -> DataFrame:
+    """A row for each saved filter and row that it selects."""
+    return tagged.withColumn("filter_id", F.explode("filter_ids")).drop("filter_ids")
 
 
 def saved_filter_orders(sel: DataFrame) -> DataFrame:
@@ -277,5 +280,5 @@ def quarters_for_years(orders: DataFrame, filters: DataFrame) -> DataFrame:
         return F.coalesce(F.col("order_year").isin(years), F.lit(False)) if years else F.lit(True)
 
     slim = orders.select("order_year", "order_quarter").where(F.col("order_quarter").isNotNull()).distinct()
-    tagged = _tag(slim, filters.collect(), years_only)
-    return tagged.select(F.col("filter_id").cast("bigint"), F.col("order_quarter").alias("quarter")).distinct()
+    tagged = slim.withColumn("filter_ids", _filter_ids(filters.collect(), years_only))
+    return per_filter(tagged).select("filter_id", F.col("order_quarter").alias("quarter")).distinct()

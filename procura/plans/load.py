@@ -14,8 +14,9 @@ Two ways to run a queue of load requests give the same final tables:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura import config as C
@@ -24,8 +25,11 @@ from procura.functions.dates import utc_date
 from procura.operators import cleaning as K
 from procura.operators.joins import join_small
 from procura.sinks.store import LOAD_EFFECTS_SCHEMA, RUN_COLUMN, OrderStore, is_active
+from procura.plans.suite import load_summary
 from procura.sources.catalog import file_catalog
 
+log = logging.getLogger(__name__)
+
 
 def file_batches(lines: DataFrame, cleaned: bool = False) -> DataFrame:
     """Every file's batch: its kept lines deduplicated within the file alone.
@@ -58,12 +62,35 @@ def replay_requests(store: OrderStore, lines: DataFrame, requests: DataFrame, fi
     """Run a queue of load requests (in ``requested_at``, ``request_id`` order) in one pass.
 
     Writes the stored orders, one run-log row per request, flag totals per
-    successful request and per-request effects. Orders already in the store
-    are kept and never replaced.
+    successful request and per-request effects, and logs the summary of the
+    last run. Orders already in the store are kept and never replaced. When a
+    write fails, every request gets an ``error`` run row and the exception is
+    re-raised.
     """
     store.create()
     queue = request_queue(requests, files).withColumn(
         "run_id", F.concat(F.lit("run_"), F.col("request_id").cast("string")))
+    try:
+        _replay(store, lines, queue, cleaned)
+    except Exception:
+        store.append("run_log", _run_rows(queue, F.lit(0), F.lit(0), F.lit("error")))
+        raise
+    _log_summary(store)
+    return store
+
+
+def _run_rows(queue: DataFrame, loaded: Column, skipped: Column, status: Column) -> DataFrame:
+    return queue.select("run_id", F.col("requested_at").alias("loaded_at"), F.col("file_name").alias("source_file"),
+                        loaded.cast("bigint").alias("records_loaded"), skipped.cast("bigint").alias("records_skipped"),
+                        F.lit(C.PIPELINE_VERSION).alias("pipeline_version"), status.alias("status"))
+
+
+def _log_summary(store: OrderStore) -> None:
+    for run in load_summary(store).orderBy(F.col("table_rows").desc()).take(1):
+        log.info("after the last load: %s", run)
+
+
+def _replay(store: OrderStore, lines: DataFrame, queue: DataFrame, cleaned: bool) -> None:
     readable = queue.where(F.col("reader").isNotNull())
     batches = store.materialize(file_batches(lines, cleaned), "batches")
 
@@ -119,6 +146,14 @@ def replay_requests(store: OrderStore, lines: DataFrame, requests: DataFrame, fi
     )
     store.append("quality_flags", quality)
     store.append("run_log", runs.select(*C.RUN_LOG_SCHEMA.fieldNames()))  # last: runs in it are complete
+
+
+def rebuild(store: OrderStore, lines: DataFrame, as_of=C.DEFAULT_AS_OF, run_time: dt.datetime | None = None) -> OrderStore:
+    """Reset the store and load all cleaned lines as one batch, so each order shows its last export."""
+    run_time = run_time or K.default_run_time(as_of)
+    batch = K.transform_orders(lines, as_of, run_time, cleaned=True)
+    store.reset().load_batch(batch, f"rebuild_{store.resets}", run_time, None)
+    _log_summary(store)
     return store
 
 
@@ -143,16 +178,28 @@ def replay_upserts(store: OrderStore, lines: DataFrame, requests: DataFrame, fil
 
     Computed in one pass: every readable request's batch is its file's batch
     with that request's ``as_of`` and run time; per ``order_id`` the row of
-    the latest request (``requested_at``, then ``request_id``) wins. Written
-    to ``latest_orders/`` under the store root and returned.
+    the latest request (``requested_at``, then ``request_id``) wins. Orders
+    that no batch holds stay as stored. The merged table replaces the store's
+    by a reset; the run log goes on with one row per request, whose loaded rows
+    are those it inserted or replaced.
     """
-    queue = request_queue(requests, files)
+    store.create()
+    queue = request_queue(requests, files).withColumn("run_id", F.concat(F.lit("run_"), F.col("request_id").cast("string")))
     readable = queue.where(F.col("reader").isNotNull()).select("file_id", "request_id", "requested_at")
-    batches = file_batches(lines, cleaned)
+    batches = store.materialize(file_batches(lines, cleaned), "batches")
     candidates = _batch_for_request(join_small(batches, readable, "file_id"))
     w = Window.partitionBy(C.ORDER_KEY).orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
     latest = candidates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    out = K.to_order_table(K.add_specs(latest))
-    path = store.path("latest_orders")
-    out.write.mode("errorifexists").partitionBy("order_year").parquet(path)
-    return store.spark.read.schema(C.ORDER_SCHEMA).parquet(path).select(*C.ORDER_COLUMNS)
+    merged = K.to_order_table(K.add_specs(latest)).withColumn(RUN_COLUMN, F.lit(None).cast("string"))
+    merged = store.materialize(merged, "merged")
+    before, log_before = store.orders_with_run(), store.run_log()
+    keys = merged.select(F.col(C.ORDER_KEY).alias("_merged_key"))
+    untouched = before.join(keys, before[C.ORDER_KEY].eqNullSafe(keys["_merged_key"]), "left_anti")
+    sizes = batches.groupBy("file_id").agg(F.count(F.lit(1)).alias("_rows"))
+    ok = F.col("reader").isNotNull()
+    runs = _run_rows(join_small(queue, sizes, "file_id", "left"), F.when(ok, F.coalesce("_rows", F.lit(0))).otherwise(0),
+                     F.lit(0), F.when(ok, "success").otherwise("error"))
+    store.reset()
+    store.append_orders(merged.unionByName(untouched))
+    store.append("run_log", log_before.unionByName(runs))
+    return store.orders()

@@ -44,6 +44,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def path_version(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Size, number of files and modification time of ``path``, or None if it does not exist."""
+    if not path_exists(spark, path):
+        return None
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = fs.getContentSummary(p)
+    return content.getLength(), content.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, settings: dict[str, str]):
     """Set runtime SQL settings for the actions inside the block, then restore the previous values."""

@@ -9,7 +9,8 @@ Layout under ``root``:
 
 Orders are only ever appended: a batch row whose ``order_id`` (NULL-safe) is
 already stored is skipped, so the first stored row of an order never changes.
-The store assumes a single writer.
+The store assumes a single writer. A reset starts a new set of tables in
+``reset-<n>/`` under the root; the old ones stay for whoever still reads them.
 """
 
 from __future__ import annotations
@@ -49,10 +50,21 @@ class OrderStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.resets = 0
+        while path_exists(spark, self._tables(self.resets + 1)):
+            self.resets += 1
 
     # -- layout -----------------------------------------------------------------
+    def _tables(self, resets: int) -> str:
+        return os.path.join(self.root, f"reset-{resets}") if resets else self.root
+
     def path(self, table: str) -> str:
-        return os.path.join(self.root, table)
+        return os.path.join(self._tables(self.resets), table)
+
+    def reset(self) -> "OrderStore":
+        """Start afresh with empty tables."""
+        self.resets += 1
+        return self.create()
 
     def _exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
@@ -79,10 +91,14 @@ class OrderStore:
         return self.spark.read.schema(C.RUN_LOG_SCHEMA).parquet(self.path("run_log"))
 
     def quality_flags(self) -> DataFrame:
-        return self.spark.read.schema(C.QUALITY_SCHEMA).parquet(self.path("quality_flags"))
+        """Flag totals, one row per run: a run repeated after a stop writes the same row again."""
+        return self.spark.read.schema(C.QUALITY_SCHEMA).parquet(self.path("quality_flags")).dropDuplicates(["run_id"])
 
     def load_effects(self) -> DataFrame:
-        return self.spark.read.schema(LOAD_EFFECTS_SCHEMA).parquet(self.path("load_effects"))
+        """Rows and spend each run added; a failed or stopped attempt gives way to the one that succeeded."""
+        written = self.spark.read.schema(LOAD_EFFECTS_SCHEMA).parquet(self.path("load_effects"))
+        figures = ["records_loaded", "records_skipped", "active_spend_added"]
+        return written.groupBy("run_id", "loaded_at", "run_order").agg(*[F.max(c).alias(c) for c in figures])
 
     # -- writes -----------------------------------------------------------------
     def orders_with_run(self) -> DataFrame:
@@ -119,18 +135,20 @@ class OrderStore:
                    run_order: int = 0) -> dict:
         """Append the batch rows whose ``order_id`` is not yet stored, then audit the run.
 
-        The batch and its new rows are written as work tables, from which the
-        counts come, so an empty batch counts as 0 rows. On a write
-        failure an ``error`` run row is logged and the exception re-raised.
+        The batch is written as a work table with the run that stored each of
+        its orders before, if any. A run repeated after a stop thus counts what
+        its first attempt stored. On a write failure an ``error`` run row is
+        logged and the exception re-raised.
         """
         self.create()
         try:
-            batch = self.materialize(batch, "batch")
-            known = self.orders().select(F.col(C.ORDER_KEY).alias("_stored_key"))
-            new = self.materialize(batch.join(known, batch[C.ORDER_KEY].eqNullSafe(known["_stored_key"]), "left_anti"), "new_orders")
+            known = self.orders_with_run().select(F.col(C.ORDER_KEY).alias("_stored_key"), F.col(RUN_COLUMN).alias("_stored_by"), F.lit(True).alias("_stored"))
+            batch = self.materialize(batch.join(known, batch[C.ORDER_KEY].eqNullSafe(known["_stored_key"]), "left"), "batch")
+            new = batch.where(F.col("_stored").isNull())
+            mine = F.col("_stored").isNull() | F.coalesce(F.col("_stored_by") == run_id, F.lit(False))
             b = batch.agg(F.count(F.lit(1)).alias("total_records"), *[F.count_if(F.col(c)).alias(c) for c in C.FLAG_COLUMNS],
                           F.count_if(F.greatest(*[F.col(c) for c in C.FLAG_COLUMNS])).alias("flagged")).first().asDict()
-            a = new.agg(F.count(F.lit(1)).alias("loaded"), F.sum(F.when(is_active(), F.col("subtotal_pen"))).alias("spend")).first().asDict()
+            a = batch.where(mine).agg(F.count(F.lit(1)).alias("loaded"), F.sum(F.when(is_active(), F.col("subtotal_pen"))).alias("spend")).first().asDict()
             self.append_orders(new, F.lit(run_id))
         except Exception:
             self.log_run(run_id, loaded_at, source_file, 0, 0, "error", run_order)

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-EXPORT_TABLES = ("export_files", "export_rows", "load_requests", "saved_filters")
+from procura.session import path_version
+
+EXPORT_TABLES = ("export_files", "export_rows", "load_requests", "saved_filters", "delivery_receipts")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,3 +35,12 @@ def load_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_filters(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "saved_filters")
+
+
+def delivery_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "delivery_receipts")
+
+
+def folder_version(spark: SparkSession, folder: str) -> tuple:
+    """Size, number of files and time of change of each export table; it differs once a table is written anew."""
+    return tuple(path_version(spark, table_path(folder, name)) for name in EXPORT_TABLES)
