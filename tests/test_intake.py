@@ -2,12 +2,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from procura import config as C
 from procura.operators.cleaning import export_lines
 from procura.operators.profiling import extract_summary
 from procura.sinks.store import OrderStore
 from procura.sources import catalog
+from procura.sources.bulk_text import read_bulk_csv
 from procura.sources.text_exports import bind_by_header, detect_encodings, read_csv_cells
+from procura.sources.workbooks import date_text, number_text
 
 LANDED = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -41,3 +45,31 @@ def test_the_summary_has_a_row_for_a_file_without_lines(spark):
     rows = spark.createDataFrame([], "file_id long, line_no long, " + ", ".join(f"{c} string" for c in C.RAW_COLUMNS))
     row = extract_summary(export_lines(rows, files), catalog.file_catalog(files)).first()
     assert (row.file_id, row.rows, row.mapped_columns, row.total_subtotal, row.status_counts) == (1, 0, 2, 0, {})
+
+
+def test_a_bulk_export_keeps_line_positions_across_splits(spark, tmp_path):
+    path, before = tmp_path / "all.csv", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    path.write_text("A title, with a comma\n\n Nro ,\"Sub Total\",Other\n" + "".join(f'{i},"{i},5",x\n' for i in range(1, 500)) + ',"",\n', "utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        rows = read_bulk_csv(spark, str(path)).select("source_line", "row_number", "subtotal_pen", "order_id").orderBy("source_line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in rows] == [(i, str(i), f"{i},5", None) for i in range(1, 500)] + [(500, None, None, None)]
+
+
+def test_a_bulk_export_without_header_is_refused(spark, tmp_path):
+    (tmp_path / "none.csv").write_text("a,b\n1,2\n", "utf-8")
+    with pytest.raises(ValueError, match="no header row"):
+        read_bulk_csv(spark, str(tmp_path / "none.csv"))
+
+
+@pytest.mark.parametrize("serial,day_0,text", [
+    ("45413.5", 1899, "2024-05-01 12:00:00"), ("61", 1899, "1900-03-01 00:00:00"), ("1", 1899, "1900-01-01 00:00:00"),
+    ("43951.999994", 1904, "2024-05-01 23:59:59"), ("99999999", 1899, "99999999")])
+def test_date_cells_are_read_to_the_second(serial, day_0, text):
+    assert date_text(serial, dt.datetime(1899, 12, 30) if day_0 == 1899 else dt.datetime(1904, 1, 1)) == text
+
+
+def test_number_cells_lose_exponents_and_noise():
+    assert [number_text(v) for v in ("12.0", "1.5E3", "2.0123456789E10", "1234.5600000000001")] == ["12.0", "1500", "20123456789", "1234.56"]
