@@ -7,6 +7,7 @@ import pytest
 from procura import config as C
 from procura.operators.cleaning import export_lines
 from procura.operators.profiling import extract_summary
+from procura.plans.ingest import ingest_exports
 from procura.sinks.store import OrderStore
 from procura.sources import catalog
 from procura.sources.bulk_text import read_bulk_csv
@@ -73,3 +74,13 @@ def test_date_cells_are_read_to_the_second(serial, day_0, text):
 
 def test_number_cells_lose_exponents_and_noise():
     assert [number_text(v) for v in ("12.0", "1.5E3", "2.0123456789E10", "1234.5600000000001")] == ["12.0", "1500", "20123456789", "1234.56"]
+
+
+def test_an_ingest_run_logs_a_summary_of_every_file(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text('Nro,Sub Total,Estado de la Orden Electrónica\n1,"1.234,50",Aceptada\n2,"0,50",Aceptada\n', "utf-8")
+    (tmp_path / "empty.csv").write_text("Nro,Sub Total\n", "utf-8")
+    with caplog.at_level("INFO", logger="procura.plans.ingest"):
+        assert ingest_exports(spark, str(tmp_path), LANDED).count() == 2
+    lines = {r.args[0]: r.args[1] for r in caplog.records if r.msg.startswith("ingested")}
+    assert (lines["a.csv"]["rows"], str(lines["a.csv"]["total_subtotal"]), lines["a.csv"]["status_counts"]) == (2, "1235.00", {"Aceptada": 2})
+    assert (lines["a.csv"]["mapped_columns"], lines["empty.csv"]["rows"]) == (3, 0)
