@@ -23,10 +23,11 @@ def normalised(text: str | None) -> str:
     return f" {b' '.join(words).decode()} " if words else ""
 
 
-def windows(text: str | None, size: int) -> list[str]:
-    """Every ``size`` consecutive words of a test item, or all of them if there are fewer."""
+def windows(text: str | None, size: int, short_items: bool = True) -> list[str]:
+    """Every ``size`` consecutive words of a test item; if there are fewer, all of them, or none without ``short_items``."""
     words = normalised(text).split(" ")[1:-1]
-    return [f" {' '.join(words[i:i + size])} " for i in range(max(1, len(words) - size + 1))] if words else []
+    least = 1 if short_items else size
+    return [f" {' '.join(words[i:i + size])} " for i in range(max(1, len(words) - size + 1))] if len(words) >= least else []
 
 
 def scan(rows: Iterator[pa.RecordBatch], automaton: ahocorasick.Automaton, last: bool) -> Iterator[pa.RecordBatch]:
@@ -59,12 +60,12 @@ def original_spans(text: str, plain: str, found: list[tuple[int, tuple[int, list
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_col: str = "item_id", size: int = 10, max_windows: int = 500_000) -> DataFrame:
+                  item_col: str = "item_id", size: int = 10, max_windows: int = 500_000, short_items: bool = True) -> DataFrame:
     """What every row of ``docs`` shares with the test items of ``benchmark``.
 
     A document word is hit if it lies in an occurrence of ``size`` consecutive
-    words of an item (of all its words, if it has fewer). Case, punctuation and
-    spacing don't matter. Returns ``id_col``, ``n_words``, ``items`` (ids of the
+    words of an item (of all its words, if it has fewer; without ``short_items``
+    such an item hits nothing). Case, punctuation and spacing don't matter. Returns ``id_col``, ``n_words``, ``items`` (ids of the
     items found, as strings, sorted) and ``hits`` (where each word hit begins
     and ends in the original text, in characters). A null text has no words; an
     item without an id still hits words but isn't listed; repeated items count
@@ -74,7 +75,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     most. A benchmark beyond that is dealt into several automata, which scan
     the documents one after another; the result is the same.
     """
-    split = F.udf(lambda text: windows(text, size), "array<string>")
+    split = F.udf(lambda text: windows(text, size, short_items), "array<string>")
     patterns = benchmark.select(F.col(item_col).cast("string").alias("item"), F.explode(split(F.col(text_col))).alias("window")) \
         .groupBy("window").agg(F.array_sort(F.collect_set("item")).alias("items"))
     parts = max(1, -(-patterns.count() // max_windows))
