@@ -58,12 +58,18 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose id stays of its group of equal texts, with all their columns.
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    normalise: Callable[[Column], Column] = lambda text: text, **options) -> DataFrame:
+    """One row of ``docs`` for each group of equal texts, with all its columns.
 
-    Rows that repeat a surviving id stay together; rows without an id stay
-    where no equal text has one. Options as in ``duplicate_groups``.
+    It has the id that stays of the group. Of rows that repeat this id with an
+    equal text, or of a group without ids, any one stays. Options as in
+    ``duplicate_groups``.
     """
-    kept = duplicate_groups(docs, id_col, **options).where(F.col(id_col).eqNullSafe(F.col("keep_id")))
-    kept = kept.select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    groups = duplicate_groups(docs, id_col, text_col, normalise=normalise, **options)
+    kept = stored(groups.where(F.col(id_col).eqNullSafe(F.col("keep_id"))).groupBy(F.col("keep_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+                  .agg(F.count(F.lit(1)).alias("_rows")), "kept-texts")
+    rows = docs.withColumn("_text", F.sha2(F.coalesce(normalise(F.col(text_col)), F.lit("")), 256))
+    if not kept.where("_rows > 1").isEmpty():  # repeated rows merge before the shuffle, so many of them don't meet in one task
+        rows = rows.dropDuplicates([id_col, "_text"])
+    return rows.join(kept, rows[id_col].eqNullSafe(kept["_kept_id"]) & (rows["_text"] == kept["_kept_text"]), "left_semi").drop("_text")
