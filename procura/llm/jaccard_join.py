@@ -57,15 +57,21 @@ def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two linked sets share one at least, and the text of each.
 
-    Two linked sets differ in at most D members, which follows from the smaller
+    Two linked sets differ in at most D members, which follows from either
     set's size. Cut the hash range into more than D parts, and some part holds
     the same members in both. A set signs each part for the class of its own
-    size, and for the class below if a linked set may lie there. Spare parts
-    make up for empty ones; larger sets skip parts with one member, of which
-    they need none.
+    size, and for the class below if a linked set may lie there.
+
+    A part without a difference may be empty, though, and then isn't signed. So
+    a set first signs its parts of several members, as single ones are often
+    shared by chance. If those aren't more than D, it also signs parts with one
+    member; if even these aren't enough, its smallest hashes, so many that two
+    linked sets always share one. What a set with more than D parts shares with
+    any other is signed by both, so both need the next step only if each does.
     """
     n, found = np.diff(bounds), []
     level = np.floor(np.log(np.maximum(n, 1)) / np.log(CLASS_RATIO) + 1e-9)
+    few = np.zeros(len(n), bool)
     for below in (0, 1):
         upper = CLASS_RATIO ** (level + 1 - below)
         signs = (n > 0) & ((below == 0) | (n * percent / 100 <= upper))
@@ -77,8 +83,15 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
         first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (text[1:] != text[:-1])])) if len(text) else np.zeros(0, np.int64)
         edges = np.append(first, len(text))
         keys = mixed(sums(mixed(members), edges) + part[first] * np.uint64(0xD6E8FEB86659FD93) + parts[text[first]]) if len(first) else members
-        use = (np.diff(edges) > 1) | (n[text[first]] < 100)
-        found.append((keys[use], text[first][use]))
+        owner, several = text[first], np.diff(edges) > 1
+        most = np.minimum(differ, n * (100 - percent) // percent)
+        use = several | (np.bincount(owner[several], minlength=len(n)) <= most)[owner]
+        few |= signs & (np.bincount(owner, minlength=len(n)) <= most)
+        found.append((keys[use], owner[use]))
+    smallest = np.where(few, n - -(-n * percent // 100) + 1, 0)
+    text = np.repeat(np.arange(len(n)), smallest)
+    at = np.arange(len(text)) - np.repeat(np.cumsum(smallest) - smallest, smallest) + bounds[text]
+    found.append((mixed(hashes[at] + np.uint64(0xA0761D6478BD642F)), text))
     return np.concatenate([k for k, _ in found]), np.concatenate([t for _, t in found])
 
 

@@ -5,13 +5,14 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from procura.llm import exact_dedup, language_id, language_model, quality
 from procura.llm.components import components
 from procura.llm.decontamination import contamination
-from procura.llm.jaccard_join import near_duplicates
+from procura.llm.jaccard_join import near_duplicates, signatures
 from procura.llm.source_mixing import mix_sources
 
 WORDS = {"en": "the of and to in that was with from they".split(), "es": "que los una para con del esta como pero donde".split()}
@@ -74,6 +75,18 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(texts, region_size):
     assert got == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("size", [4, 5, 9, 60, 99, 130])
+def test_linked_sets_always_share_a_signature(size):
+    """Pairs of sets that differ in as many members as a link allows."""
+    rng, pairs = np.random.default_rng(1), 400_000 // size
+    sets = rng.integers(0, 1 << 64, (pairs, size + size // 4), dtype=np.uint64)
+    hashes = np.concatenate([np.sort(sets[:, :size]), np.sort(sets)], axis=1).ravel()
+    keys, text = signatures(hashes, np.cumsum([0, *[size, size + size // 4] * pairs]), 80)
+    one, other = (np.unique(np.stack([text[text % 2 == k] // 2, keys[text % 2 == k].view(np.int64)]), axis=1) for k in (0, 1))
+    both, times = np.unique(np.concatenate([one, other], axis=1), axis=1, return_counts=True)
+    assert len(np.unique(both[0, times == 2])) == pairs
+
+
 @pytest.mark.parametrize("max_windows", [500_000, 4])
 def test_contamination_maps_words_back_to_the_original(spark, texts, max_windows):
     item = "one two three four five six seven eight nine ten eleven"
