@@ -6,6 +6,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +17,17 @@ from procura.llm.text_batches import slices
 
 #: Titles that come before a name, by the gender they show; (?i) isn't used, as case tells a name.
 TITLES = {"female": "Mrs|Ms|Miss|Mme|Madame|Frau|Sra|Señora|Doña|Госпожа|Г-жа", "male": "Mr|Monsieur|Herr|Sr|Señor|Don|Господин|Г-н"}
-NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
+LOWER = "".join(filter(str.islower, map(chr, range(0x2000))))
+CAPITAL, LETTER = rf"[^\W\d_{LOWER}]", r"[^\W\d_]"
+#: Apostrophes and hyphens join letters, but an English genitive isn't part of the name.
+INNER = rf"['’](?![sS]\b)(?={LETTER})"
+NAME = rf"{CAPITAL}(?:{LETTER}|{INNER}|-(?={LETTER}))+"
+#: Small words within a name, which stay as they are.
+PARTICLE = r"(?:(?:de(?: l[ao]s?)?|del|y|da|das|dos?|di|du|van(?: de[nr]?)?|von(?: de[rm])?|zu|ter|bin)[ \xa0]|d['’])"
+#: After a title and perhaps a degree: names and initials. Two names in a row may have a title between them, which isn't a name.
+FULL_NAME = (rf"(?:{NAME}|{PARTICLE}{NAME}|{CAPITAL}\b\.?)"
+             rf"(?:(?:[ \xa0]|(?<=\.)-?)(?!(?:{'|'.join(TITLES.values())})\b){PARTICLE}?(?!(?:{'|'.join(TITLES.values())})\b)(?:{NAME}|{CAPITAL}(?:\.|(?=[ \xa0]{CAPITAL}))))*")
+NAME_PART = re.compile(rf"(?:(?<!{LETTER}){CAPITAL}|(?<=-){LETTER})(?:{LETTER}|{INNER})*")
 ENTITIES = re.compile("|".join([
     r"(?P<email>[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
     r"(?P<secret>\b(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{32,}\b)",
@@ -24,26 +35,60 @@ ENTITIES = re.compile("|".join([
     r"(?P<ip>\b(?:\d{1,3}\.){3}\d{1,3}\b)",
     r"(?P<card>\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b)",
     r"(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\b\d{2,4}[ .-])\d{2,4}[ .-]\d{2,4}(?:[ .-]\d{2,4})?\b|\+\d{8,15}\b)",
-    *(rf"(?:\b(?:{titles})\.? )(?P<{gender}>{NAME}(?: {NAME})?)" for gender, titles in TITLES.items())]))
+    *(rf"(?:\b(?:{titles})\.?[ \xa0](?:(?:Dra?|Prof|Ing|Lic)\.?[ \xa0])*)(?P<{gender}>{FULL_NAME})" for gender, titles in TITLES.items())]))
 HINT = re.compile("|".join(["[0-9@]", *TITLES.values()]))
 SYLLABLES = {"latin": ("ba be do fa ga ja ka la le lo ma mi na no pa ra re ri ro sa so ta ti va vi".split(), "na", "n"),
              "cyrillic": ("ба бе до фа га жа ка ла ле ло ма ми на но па ра ре ри ро са со та ти ва ви".split(), "на", "н")}
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Begin, end, kind and identity of what is found. Two spellings of one number, or two cases of one address, have one identity."""
+def name_identity(name: str) -> str:
+    return name.casefold().replace("’", "'")
+
+
+def entities(text: str) -> list[tuple[int, int, str, str]]:
+    """Begin, end, kind and identity of what is found, in order. Two spellings of one number, or two cases of one address, have one identity.
+
+    A name found after a title is found in the rest of the text too. It has one
+    kind in the whole text, so that it keeps referring to the same person.
+    """
+    places, kinds = [], {}
     for found in ENTITIES.finditer(text) if HINT.search(text) else ():
         kind = found.lastgroup
         begin, value = found.start(kind), found[kind]
         if kind in TITLES:
-            for name in re.finditer(r"\S+", value):  # names alone keep referring to the same person
-                yield begin + name.start(), begin + name.end(), f"{kind} name" if name.end() < len(value) else "name", name[0].casefold()
+            parts = [*NAME_PART.finditer(value)]
+            given = next((p for p in parts if len(p[0]) > 1), None)  # shows the gender if more words follow; a surname doesn't
+            given = given if given and re.search("[ \xa0]", value[given.end():]) else None
+            for part in parts:
+                identity, is_kind = name_identity(part[0]), f"{kind} name" if part is given else "name" if len(part[0]) > 1 else "initial"
+                places.append((begin + part.start(), begin + part.end(), is_kind, identity))
+                if is_kind != "initial" and kinds.get(identity, "name") == "name":
+                    kinds[identity] = is_kind
         elif kind != "phone" or sum(map(str.isdigit, value)) >= 9:  # shorter ones may be dates
-            yield begin, found.end(kind), kind, value.casefold() if kind in ("email", "secret") else re.sub(r"[^0-9A-Z.]" if kind == "ip" else r"[^0-9A-Z]", "", value)
+            places.append((begin, found.end(kind), kind, value.casefold() if kind in ("email", "secret") else re.sub(r"[^0-9A-Z.]" if kind == "ip" else r"[^0-9A-Z]", "", value)))
+    if not kinds:
+        return places
+    every, at = [], 0
+    for place in [*places, (len(text), len(text), "", "")]:
+        every += [(m.start(), m.end(), "name", name_identity(m[0])) for m in NAME_PART.finditer(text, at, place[0])
+                  if not m[0].islower() and name_identity(m[0]) in kinds]
+        every.append(place)
+        at = place[1]
+    return [(begin, end, kinds.get(identity, kind) if kind == "name" else kind, identity) for begin, end, kind, identity in every[:-1]]
+
+
+@lru_cache
+def next_letters(key: bytes, alphabet: str) -> dict[str, str]:
+    """A keyed circle of all letters: each has another one as its surrogate, and no two have the same."""
+    circle = sorted(alphabet, key=lambda letter: hmac.digest(key, f"initial\n{letter}".encode(), "sha256"))
+    return dict(zip(circle, circle[1:] + circle[:1]))
 
 
 def surrogate(kind: str, identity: str, key: bytes, attempt: int) -> str:
     """What replaces an identity: the same types of characters, drawn by a keyed hash; a valid address or card number stays one."""
+    if kind == "initial":
+        alphabet = "абвгдежзиклмнопрстуфхцчшщэюя" if re.match("[а-яё]", identity) else "abcdefghijklmnopqrstuvwxyz"
+        return next_letters(key, alphabet if identity in alphabet else alphabet + identity)[identity].upper()
     stream = hashlib.shake_256(hmac.digest(key, f"{kind}\n{identity}\n{attempt}".encode(), "sha256")).digest(2 * len(identity) + 16)
     if kind.endswith("name"):
         syllables, female, male = SYLLABLES["cyrillic" if re.match("[а-яё]", identity) else "latin"]
@@ -69,8 +114,8 @@ def luhn(digits: str) -> int:
 def in_format(value: str, drawn: str, kind: str) -> str:
     """Lay the surrogate out as ``value`` was: its separators and its upper case."""
     if kind.endswith("name"):
-        return drawn.upper() if value.isupper() and len(value) > 1 else drawn.capitalize()
-    if kind == "ip":
+        return drawn.upper() if value.isupper() and len(value) > 1 else drawn if value.islower() else drawn.capitalize()
+    if kind in ("ip", "initial"):
         return drawn
     letters = iter(drawn)
     if kind in ("email", "secret"):
@@ -79,12 +124,15 @@ def in_format(value: str, drawn: str, kind: str) -> str:
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace e-mail and IP addresses, phone, card and account numbers, secrets, and names after a title in every whole text.
+    """Replace e-mail and IP addresses, phone, card and account numbers, secrets, and names in every whole text.
+
+    A name is known by a title before it, and is replaced wherever the same text
+    has it: all its words and initials, but not small words such as "de la".
 
     The same identity gets the same surrogate in all texts, in any spelling;
     without ``key`` it can't be traced back. A name keeps its script and, if it
     comes before a surname, the title's gender. Different identities of a kind
-    get different surrogates, and none is a real identity: all distinct ones are
+    get different surrogates, and none, but for initials, is a real identity: all distinct ones are
     checked together, and those that collide draw again until none does.
 
     Returns ``id_col``, ``text`` (null stays null) and ``replaced``, how many
@@ -96,7 +144,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
             found = [(i, *e) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if text
-                     for e in {(kind, identity) for _, _, kind, identity in entities(text)}]
+                     for e in {(kind, identity) for _, _, kind, identity in entities(text) if kind != "initial"}]
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], batch.column(0).type), *(
                 pa.array([f[k] for f in found], pa.string()) for k in (1, 2))], ["id", "kind", "identity"])
 

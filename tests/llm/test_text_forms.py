@@ -57,6 +57,17 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert "10.1.2.3" not in got[3].text and "Анна" not in got[3].text and got[3].text.split()[-1][0] > "А"
 
 
+def test_surrogates_take_whole_names_and_their_other_mentions(spark):
+    # Made-up people.
+    rows = [(1, "Sr. Juan Carlos García López de la Cruz vino. García habló."), (2, "Mr. John F. Kennedy's car; KENNEDY, d'Kennedy."), (3, "Mr. O'Brien-Smith left. Smith and O’Brien.")]
+    new = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), b"key").collect()}
+    for i, names in ((1, "Juan Carlos García López Cruz"), (2, "John Kennedy KENNEDY F."), (3, "O'Brien Brien Smith")):
+        assert not [name for name in names.split() if name in new[i].text]
+    words = new[1].text.split()
+    assert words[3] == words[9] and words[5:7] == ["de", "la"] and [new[i].replaced for i in (1, 2, 3)] == [6, 5, 4]
+    assert new[2].text.split()[3].removesuffix("'s").upper() == new[2].text.split()[5].rstrip(",")
+
+
 def test_surrogates_of_many_short_names_stay_distinct(spark):
     names = [a + b for a in "BCDFGHJKLMNPRSTV" for b in ("ao", "eu", "ia", "ou", "ei", "ua", "oe", "iu", "ae", "io")]
     docs = spark.createDataFrame([(i, f"Mr. {n}") for i, n in enumerate(names)], "doc_id long, text string")
