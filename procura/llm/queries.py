@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procura.llm.collocations import collocations
 from procura.llm.decontamination import contamination, contamination_report
 from procura.llm.exact_dedup import duplicate_groups
 from procura.llm.jaccard_join import near_duplicates
 from procura.llm.language_id import identify_languages
 from procura.llm.language_model import score_texts
+from procura.llm.main_text import main_texts
 from procura.llm.quality import score_quality
 from procura.llm.source_mixing import mix_sources
 from procura.llm.surrogates import replace_personal_data
@@ -66,3 +68,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document so that sources reach their target shares."""
     mix = mix_sources(table(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, and its length in characters."""
+    return main_texts(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations(table(spark, folder, "documents"))

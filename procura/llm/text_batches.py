@@ -61,6 +61,15 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tu
     return begins, ends, np.searchsorted(begins, offsets)
 
 
+def cut_out(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, classes: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The spans of ``data``, which don't overlap, as one Arrow column of their classes of bytes."""
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[begins] += 1
+    edge[ends] -= 1
+    bounds = np.concatenate([[0], np.cumsum(ends - begins)]).astype(np.int64)
+    return pa.Array.from_buffers(kind, len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(classes[data[np.cumsum(edge[:-1]) > 0]])])
+
+
 def mixed(keys: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of the SplitMix64 generator)."""
     keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
