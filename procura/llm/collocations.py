@@ -22,7 +22,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 WORDS = byte_classes(b" \t" + BREAKS)
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 #: A task merges its filters once they hold so many phrases.
-PHRASES_AT_ONCE = 1 << 21
+PHRASES_AT_ONCE = 1 << 20
 ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -126,7 +126,7 @@ def count_words(rows: Iterator[pa.RecordBatch], attempt: int) -> Iterator[pa.Rec
 def count_phrases(rows: Iterator[pa.RecordBatch], size: int, attempt: int, known: Broadcast, bits: int) -> Iterator[pa.RecordBatch]:
     """Filters of all phrases of ``size`` words within a piece of text whose parts, one word shorter, may be frequent."""
     held, total = [], 0
-    for batch in slices(rows):
+    for batch in slices(rows, max_bytes=2 << 20):
         data, offsets = utf8(batch.column(1))
         begins, ends, bounds = word_spans(data, offsets, WORDS)
         if len(begins) < size:
@@ -209,7 +209,7 @@ def covering_counts(phrases: DataFrame) -> DataFrame:
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 4, least: int = 30, covered_percent: int = 80,
-                 top: int = 2000, phrases_per_filter: int = 1 << 21) -> DataFrame:
+                 top: int = 2000, phrases_per_filter: int = 1 << 20) -> DataFrame:
     """The ``top`` phrases of each language by how much their words keep together.
 
     Words (A-Z in lower case) end at spaces and tabs, phrases also at line ends
