@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.components import components
+from procura.llm.key_filters import key_filter, may_hold
 from procura.llm.tables import stored
 from procura.llm.text_batches import SPACED, mixed, slices, span_keys, utf8, word_spans
 
@@ -208,10 +209,20 @@ def join_region(members: np.ndarray, bounds: np.ndarray, percent: int, leaf: int
 
 
 def link_region(rows: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
-    """The links of one region as stars between its sets."""
+    """The links of one region as stars between its sets; other texts of a repeated id are left out."""
     node = rows["node"].to_numpy()
-    label = join_region(*shingle_sets(pa.array(rows["text"], pa.string()), width), percent)
-    return pd.DataFrame({"a": node, "b": node[label]}).query("a != b")
+    hashes, bounds = shingle_sets(pa.array(rows["text"], pa.string()), width)
+    meant, own = np.flatnonzero(set_keys(hashes, bounds).view(np.int64) == node), np.zeros(len(node), bool)
+    own[meant[np.unique(node[meant], return_index=True)[1]]] = True
+    size = np.diff(bounds)
+    label = join_region(hashes[np.repeat(own, size)], np.concatenate([[0], np.cumsum(size[own])]), percent)
+    return pd.DataFrame({"a": node[own], "b": node[own][label]}).query("a != b")
+
+
+def only_known(rows: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Drop rows whose first column, a key, isn't among the ``known`` ones."""
+    for batch in rows:
+        yield batch.filter(pa.array(may_hold(known, batch.column(0).to_numpy().view(np.uint64))))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80,
@@ -221,9 +232,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words (A-Z in lower case) end at ASCII white space; a text with fewer than
     ``width`` words is one n-gram. Returns a row for each text: ``id_col``,
     ``n_shingles`` and ``component_id``, the smallest id that links reach, its
-    own included. A null or empty text links with nothing; neither does a null id
-    count as smallest.
-
+XX
     Jaccard distances between unrelated texts are all about 1, so pivots can't
     tell them apart. Hence signatures first bring together what may be linked,
     equal sets as one; sketches drop most of the rest. What stays connected is
@@ -236,7 +245,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shards = max(8, slim.count() // shard_rows)
     signed = texts.select("text").mapInArrow(lambda rows: sign(rows, width, percent, shards), "shard long, keys binary, texts binary, nodes binary")
     places = stored(signed.groupBy("shard").applyInPandas(meet, "place long, node long").distinct(), "shared-signatures")
-    one = slim.where("n > 0").groupBy("node").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch"), F.min("id").alias("id"))
+    one = slim.where("n > 0 and id is not null").groupBy("node").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch"), F.min("id").alias("id"))
     maybe = places.join(one.drop("id"), "node").groupBy(F.pmod("place", F.lit(shards)).alias("shard")).applyInPandas(
         lambda rows: may_link(rows.drop(columns="shard", errors="ignore"), percent), "a long, b long")
 
@@ -246,8 +255,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     dealt = dealt.select("root", "node", "own", other.alias("other")) \
         .select("node", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("region"))
-    chosen = dealt.join(one.select("node", "id"), "node")
-    links = texts.join(chosen, "id").select("region", "node", "text").groupBy("region").applyInPandas(
+    chosen = stored(dealt.join(one.select("node", "id"), "node"), "texts-to-compare")
+    known = docs.sparkSession.sparkContext.broadcast(key_filter(chosen.select(F.xxhash64("id").alias("key")).distinct()))
+    wanted = texts.select(F.xxhash64("id").alias("key"), "id", "text").mapInArrow(lambda rows: only_known(rows, known.value), f"key long, id {kind}, text string")
+    links = wanted.join(chosen, "id").select("region", "node", "text").groupBy("region").applyInPandas(
         lambda rows: link_region(rows, width, percent), "a long, b long")
 
     classes = slim.select("id", "n", "node").join(components(links), "node", "left").withColumn("class", F.coalesce("root", "node"))

@@ -143,3 +143,12 @@ def test_empty_tables(spark, texts):
         assert result.count() == 0
     assert contamination(texts([(1, "a")]), benchmark).first().n_words == 1
     assert language_id.identify_languages(texts([(1, "a")]), every).first().language == "und"
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(texts):
+    """A text without an id links no others; texts that share an id link by their own words."""
+    words = [f"w{i}" for i in range(60)]
+    near = lambda k: " ".join([*words[:k], "x", *words[k + 1:]])
+    rows = [(5, near(0)), (5, "something else entirely here"), (9, near(59)), (None, near(0)), (None, "no id at all"), (7, near(0))]
+    got = near_duplicates(texts(rows), width=4, percent=80)
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got.collect()) == [(0, 1, 0), (0, 57, 5), (5, 1, 5), (5, 57, 5), (7, 57, 5), (9, 57, 5)]
