@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
-from conftest import data_dir
+from folders import data_dir
 from procura import config as C
 from procura.operators import cleaning as K
 from procura.plans.load import load_file, replay_requests, request_queue

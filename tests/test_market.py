@@ -11,7 +11,7 @@ from statistics import median
 import pytest
 
 import model
-from conftest import data_dir
+from folders import data_dir
 from procura import jobs
 
 FACETS = ["order_year", "order_quarter", "delivery_department", "framework_code", "product_category"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from procura import jobs
 from procura.oracles import ORACLES
 from procura.sources.tables import EXPORT_TABLES, table_path

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from procura import config as C
 from procura.functions.numbers import parse_amount, parse_whole
 from procura.operators import cleaning as K

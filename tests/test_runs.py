@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from procura import config as C
 from procura import jobs
 from procura.operators import cleaning as K

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 import model
-from conftest import data_dir
+from folders import data_dir
 from procura import config as C
 from procura.operators import cleaning as K
 from procura.sources import tables

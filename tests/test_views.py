@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from procura import jobs
 from procura.sources import tables
 
