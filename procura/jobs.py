@@ -358,7 +358,7 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return X.file_reconciliation(lines(spark, folder), CAT.file_catalog(tables.export_files(spark, folder)),
-                                 loaded_store(spark, folder).run_log())
+                                 loaded_store(spark, folder).run_log(), tables.load_requests(spark, folder))
 
 
 def ingest_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -196,8 +196,12 @@ def ingest_lag_by_month(lines: DataFrame, late_days: int = 90) -> DataFrame:
     return out.withColumn("late_share", share.cast("double"))
 
 
-def file_reconciliation(lines: DataFrame, catalog: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Per readable file: lines read, dropped by each filter, batch rows, loaded and skipped."""
+def file_reconciliation(lines: DataFrame, catalog: DataFrame, run_log: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per readable file: lines read, dropped by each filter, batch rows, loaded and skipped.
+
+    Runs belong to the file of the request that they are named after, so files
+    of the same name are told apart.
+    """
     parsed = K.parse_values(lines)
     price_ok = K.price_test(parsed)
     cat_ok = K.category_test(parsed)
@@ -209,9 +213,10 @@ def file_reconciliation(lines: DataFrame, catalog: DataFrame, run_log: DataFrame
     kept = parsed.where(price_ok & cat_ok)
     batch = kept.groupBy("file_id").agg(
         (F.count_distinct(C.ORDER_KEY) + F.max(F.col(C.ORDER_KEY).isNull().cast("int"))).alias("batch_rows"))
-    loaded = run_log.groupBy(F.col("source_file").alias("file_name")).agg(F.sum("records_loaded").alias("loaded"))
-    files = catalog.where(F.col("reader").isNotNull()).select("file_id", "file_name")
-    out = files.join(per_file, "file_id", "left").fillna(0, ["rows_read", "dropped_by_price", "dropped_by_category"]).join(batch, "file_id", "left").join(loaded, "file_name", "left")
+    named = requests.select("file_id", F.concat(F.lit("run_"), F.col("request_id").cast("string")).alias("run_id"))
+    loaded = run_log.join(named, "run_id").groupBy("file_id").agg(F.sum("records_loaded").alias("loaded"))
+    files = catalog.where(F.col("reader").isNotNull()).select("file_id")
+    out = files.join(per_file, "file_id", "left").fillna(0, ["rows_read", "dropped_by_price", "dropped_by_category"]).join(batch, "file_id", "left").join(loaded, "file_id", "left")
     b = F.coalesce("batch_rows", F.lit(0)).cast("bigint")
     ld = F.coalesce("loaded", F.lit(0)).cast("bigint")
     return out.select("file_id", "rows_read", "dropped_by_price", "dropped_by_category",

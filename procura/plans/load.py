@@ -129,13 +129,18 @@ def _replay(store: OrderStore, lines: DataFrame, queue: DataFrame, cleaned: bool
         "records_loaded", "records_skipped", "active_spend_added",
     ).select(*LOAD_EFFECTS_SCHEMA.fieldNames()))
 
-    # Flag totals of every successful request over its whole batch, skipped rows included.
+    store.append("quality_flags", _flag_totals(batches, readable))
+    store.append("run_log", runs.select(*C.RUN_LOG_SCHEMA.fieldNames()))  # last: runs in it are complete
+
+
+def _flag_totals(batches: DataFrame, readable: DataFrame) -> DataFrame:
+    """Flag totals of every readable request over its whole batch, skipped rows included."""
     per_request = _batch_for_request(join_small(
         batches.select("file_id", "published_date", *[c for c in C.FLAG_COLUMNS if c != "flag_future_date"]),
         readable.select("file_id", "request_id", "requested_at"), "file_id"))
     totals = per_request.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("total_records"), *[F.count_if(F.col(c)).alias(c) for c in C.FLAG_COLUMNS])
-    quality = join_small(readable.select("request_id", "requested_at"), totals, "request_id", "left").select(
+    return join_small(readable.select("request_id", "requested_at"), totals, "request_id", "left").select(
         F.concat(F.lit("run_"), F.col("request_id").cast("string")).alias("run_id"),
         F.col("requested_at").alias("loaded_at"),
         F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
@@ -144,15 +149,24 @@ def _replay(store: OrderStore, lines: DataFrame, queue: DataFrame, cleaned: bool
             "flag_missing_supplier", "flag_missing_entity")],
         F.lit(0).cast("bigint").alias("igv_flag"),
     )
-    store.append("quality_flags", quality)
-    store.append("run_log", runs.select(*C.RUN_LOG_SCHEMA.fieldNames()))  # last: runs in it are complete
 
 
 def rebuild(store: OrderStore, lines: DataFrame, as_of=C.DEFAULT_AS_OF, run_time: dt.datetime | None = None) -> OrderStore:
-    """Reset the store and load all cleaned lines as one batch, so each order shows its last export."""
+    """Load all cleaned lines as one batch into new tables, so each order shows its last export; these then replace the store's.
+
+    If it fails, the store keeps its tables and logs an ``error`` run.
+    """
     run_time = run_time or K.default_run_time(as_of)
-    batch = K.transform_orders(lines, as_of, run_time, cleaned=True)
-    store.reset().load_batch(batch, f"rebuild_{store.resets}", run_time, None)
+    store.create()
+    run_id = f"rebuild_{store.sets.count()}"
+    try:
+        batch = K.transform_orders(lines, as_of, run_time, cleaned=True)
+        fresh = store.successor()
+        fresh.load_batch(batch, run_id, run_time, None)
+        store.replace_by(fresh)
+    except Exception:
+        store.log_run(run_id, run_time, None, 0, 0, "error")
+        raise
     _log_summary(store)
     return store
 
@@ -179,9 +193,11 @@ def replay_upserts(store: OrderStore, lines: DataFrame, requests: DataFrame, fil
     Computed in one pass: every readable request's batch is its file's batch
     with that request's ``as_of`` and run time; per ``order_id`` the row of
     the latest request (``requested_at``, then ``request_id``) wins. Orders
-    that no batch holds stay as stored. The merged table replaces the store's
-    by a reset; the run log goes on with one row per request, whose loaded rows
-    are those it inserted or replaced.
+    that no batch holds stay as stored. The merged orders fill new tables, with
+    all earlier flag totals, run effects and log rows, and these then replace the
+    store's in one step. Each request has a run-log row, whose loaded rows are
+    those it inserted or replaced, and flag totals; the last run's effects are the
+    net change of rows and active spend.
     """
     store.create()
     queue = request_queue(requests, files).withColumn("run_id", F.concat(F.lit("run_"), F.col("request_id").cast("string")))
@@ -189,17 +205,27 @@ def replay_upserts(store: OrderStore, lines: DataFrame, requests: DataFrame, fil
     batches = store.materialize(file_batches(lines, cleaned), "batches")
     candidates = _batch_for_request(join_small(batches, readable, "file_id"))
     w = Window.partitionBy(C.ORDER_KEY).orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
-    latest = candidates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    merged = K.to_order_table(K.add_specs(latest)).withColumn(RUN_COLUMN, F.lit(None).cast("string"))
-    merged = store.materialize(merged, "merged")
-    before, log_before = store.orders_with_run(), store.run_log()
+    latest = candidates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    latest = latest.withColumn(RUN_COLUMN, F.concat(F.lit("run_"), F.col("request_id").cast("string"))).drop("_rn")
+    merged = store.materialize(K.add_specs(latest), "merged")
+
+    before = store.orders_with_run()
     keys = merged.select(F.col(C.ORDER_KEY).alias("_merged_key"))
     untouched = before.join(keys, before[C.ORDER_KEY].eqNullSafe(keys["_merged_key"]), "left_anti")
     sizes = batches.groupBy("file_id").agg(F.count(F.lit(1)).alias("_rows"))
     ok = F.col("reader").isNotNull()
     runs = _run_rows(join_small(queue, sizes, "file_id", "left"), F.when(ok, F.coalesce("_rows", F.lit(0))).otherwise(0),
                      F.lit(0), F.when(ok, "success").otherwise("error"))
-    store.reset()
-    store.append_orders(merged.unionByName(untouched))
-    store.append("run_log", log_before.unionByName(runs))
-    return store.orders()
+
+    new = store.successor()
+    new.append_orders(merged)
+    new.append_orders(untouched)
+    new.append("quality_flags", store.quality_flags().unionByName(_flag_totals(batches, readable)))
+    new.append("load_effects", store.load_effects().select(*LOAD_EFFECTS_SCHEMA.fieldNames()))
+    last = queue.orderBy(F.col("requested_at").desc(), F.col("request_id").desc()).first()
+    if last is not None:
+        figures = [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.when(is_active(), F.col("subtotal_pen"))), F.lit(0)).alias("spend")]
+        now, then = new.orders().agg(*figures).first(), store.orders().agg(*figures).first()
+        new.log_effects(last["run_id"], last["requested_at"], now["rows"] - then["rows"], 0, last["request_id"], now["spend"] - then["spend"])
+    new.append("run_log", store.run_log().unionByName(runs))
+    return store.replace_by(new).orders()

@@ -1,6 +1,6 @@
 """The stored order table and its audit tables, kept as Parquet under one root.
 
-Layout under ``root``:
+Layout of a set of tables (see :mod:`procura.sinks.table_sets`) under ``root``:
 
 * ``orders/``   one row per stored ``order_id`` (48 columns), partitioned by ``order_year``;
 * ``run_log/``  one row per load attempt (status, rows loaded and skipped);
@@ -9,8 +9,10 @@ Layout under ``root``:
 
 Orders are only ever appended: a batch row whose ``order_id`` (NULL-safe) is
 already stored is skipped, so the first stored row of an order never changes.
-The store assumes a single writer. A reset starts a new set of tables in
-``reset-<n>/`` under the root; the old ones stay for whoever still reads them.
+The store assumes a single writer. A rebuild or merge fills a new set of tables
+and then makes it current in one step, so whoever opens the store finds either
+the old tables or the new ones, whole. Readers of the old ones aren't disturbed;
+``remove_replaced`` deletes them.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 
 from procura import config as C
 from procura.session import path_exists
+from procura.sinks.table_sets import TableSets
 
 LOAD_EFFECTS_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -47,30 +50,41 @@ def is_active() -> Column:
 class OrderStore:
     """Stored orders plus audit tables under a root folder (local path or URI)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: str | None = None):
         self.spark = spark
         self.root = root
-        self.resets = 0
-        while path_exists(spark, self._tables(self.resets + 1)):
-            self.resets += 1
+        self.sets = TableSets(spark, root)
+        self.tables = tables or self.sets.current()
 
     # -- layout -----------------------------------------------------------------
-    def _tables(self, resets: int) -> str:
-        return os.path.join(self.root, f"reset-{resets}") if resets else self.root
-
     def path(self, table: str) -> str:
-        return os.path.join(self._tables(self.resets), table)
+        if self.tables is None:
+            raise FileNotFoundError(f"no order tables in {self.root}; create them first")
+        return os.path.join(self.tables, table)
+
+    def successor(self) -> "OrderStore":
+        """A store with empty tables that takes this one's place when given to ``replace_by``."""
+        new = OrderStore(self.spark, self.root, self.sets.begin())
+        return new._add_missing()
+
+    def replace_by(self, successor: "OrderStore") -> "OrderStore":
+        """Make the successor's tables those of the store, for everyone who opens it from now on."""
+        self.sets.publish(successor.tables)
+        self.tables = successor.tables
+        return self
 
-    def reset(self) -> "OrderStore":
-        """Start afresh with empty tables."""
-        self.resets += 1
-        return self.create()
+    def remove_replaced(self) -> list[str]:
+        """Delete the tables that this object made and has replaced since, or never finished."""
+        return self.sets.remove_replaced()
 
     def _exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
     def create(self) -> "OrderStore":
-        """Create the order, run-log, flag-total and effect tables if absent."""
+        """Create the order, run-log, flag-total and effect tables if there are none."""
+        return self.replace_by(self.successor()) if self.tables is None else self
+
+    def _add_missing(self) -> "OrderStore":
         for table, schema, parts in [
             ("orders", C.ORDER_SCHEMA, [ORDERS_PARTITION]),
             ("run_log", C.RUN_LOG_SCHEMA, []),
@@ -124,10 +138,13 @@ class OrderStore:
     def _one_row(self, schema: T.StructType, row: tuple) -> DataFrame:
         return self.spark.createDataFrame([row], schema)
 
+    def log_effects(self, run_id, loaded_at, loaded, skipped, run_order=0, spend=None):
+        """Write what a run added to the table, for running summaries."""
+        self.append("load_effects", self._one_row(LOAD_EFFECTS_SCHEMA, (run_id, loaded_at, run_order, loaded, skipped, spend)))
+
     def log_run(self, run_id, loaded_at, source_file, loaded, skipped, status, run_order=0, spend=None):
         """Write the run's audit rows, the run log last: a run that is in it is complete."""
-        self.append("load_effects", self._one_row(
-            LOAD_EFFECTS_SCHEMA, (run_id, loaded_at, run_order, loaded, skipped, spend)))
+        self.log_effects(run_id, loaded_at, loaded, skipped, run_order, spend)
         self.append("run_log", self._one_row(
             C.RUN_LOG_SCHEMA, (run_id, loaded_at, source_file, loaded, skipped, C.PIPELINE_VERSION, status)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from folders import data_dir
@@ -12,9 +13,11 @@ from procura import config as C
 from procura import jobs
 from procura.operators import cleaning as K
 from procura.plans.load import load_file, rebuild, replay_upserts
+from procura.plans.suite import load_summary
 from procura.plans.transform import read_output, run_transform
-from procura.session import new_work_dir
+from procura.session import new_work_dir, path_exists
 from procura.sinks.store import OrderStore
+from procura.sinks.table_sets import TableSets
 from procura.sources import tables
 
 LANDED = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -63,6 +66,55 @@ def test_merging_again_keeps_orders_and_logs_every_request(spark):
     assert store.run_log().count() == requests.count() + 1
 
 
+class Stop(BaseException):
+    """Ends a run as a killed process would: no error handler runs."""
+
+
+@pytest.mark.parametrize("kind", ["merge", "rebuild"])
+def test_a_merge_or_rebuild_stopped_at_any_write_leaves_the_old_tables(spark, monkeypatch, kind):
+    folder = data_dir("odd")
+    files, requests = tables.export_files(spark, folder), tables.load_requests(spark, folder)
+    clean = jobs.clean_stage(spark, folder)
+    store = OrderStore(spark, new_work_dir(spark, "test-stops"))
+    store.load_batch(K.transform_orders(clean, cleaned=True).limit(5), "run_0", LANDED, "first.csv")
+    before, count, write, publish = _contents(store), 0, DataFrameWriter.parquet, TableSets.publish
+    run = {"merge": lambda s: replay_upserts(s, clean, requests, files, cleaned=True), "rebuild": lambda s: rebuild(s, clean)}[kind]
+
+    def counted(action):
+        def act(*args, **options):
+            nonlocal count
+            count -= 1
+            if count < 0:
+                raise Stop
+            return action(*args, **options)
+        return act
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted(write))
+    monkeypatch.setattr(TableSets, "publish", counted(publish))
+    for stop in range(1, 40, 3):
+        count = stop
+        try:
+            run(OrderStore(spark, store.root))
+            break
+        except Stop:
+            assert _contents(OrderStore(spark, store.root)) == before
+    after = _contents(OrderStore(spark, store.root))
+    assert stop > 4 and after["orders"] != before["orders"] and _contents(store) == before
+    if kind == "merge":
+        assert set(before["quality_flags"]) < set(after["quality_flags"]) and len(after["quality_flags"]) > 1
+        assert load_summary(OrderStore(spark, store.root)).agg(F.max("table_rows")).first()[0] == len(after["orders"])
+
+
+def test_only_replaced_tables_are_removed(spark):
+    store = OrderStore(spark, new_work_dir(spark, "test-sets")).create()
+    first = store.tables
+    assert store.remove_replaced() == []
+    store.replace_by(store.successor())
+    assert store.remove_replaced() == [first] and not path_exists(spark, first)
+    assert OrderStore(spark, store.root).orders().count() == 0
+    assert OrderStore(spark, store.root).remove_replaced() == []
+
+
 @pytest.mark.parametrize("stopped_after", ["orders", "quality_flags", "load_effects"])
 def test_a_load_stopped_after_any_write_resumes(spark, monkeypatch, stopped_after):
     folder = data_dir("odd")
@@ -74,9 +126,6 @@ def test_a_load_stopped_after_any_write_resumes(spark, monkeypatch, stopped_afte
     store = OrderStore(spark, new_work_dir(spark, "test-stopped"))
     append, append_orders = store.append, store.append_orders
 
-    class Stop(BaseException):
-        """Ends the run as a killed process would: no error handler runs."""
-
     def stop_after(write, table):
         def run(*args):
             write(*args)
