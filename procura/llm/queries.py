@@ -56,7 +56,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical texts; of each, the document with the largest id stays."""
     groups = duplicate_groups(table(spark, folder, "documents"), keep="largest")
-    return groups.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    return groups.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -77,7 +76,6 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     return [(begin, end, kinds.get(identity, kind) if kind == "name" else kind, identity) for begin, end, kind, identity in every[:-1]]
 
 
-@lru_cache
 def next_letters(key: bytes, alphabet: str) -> dict[str, str]:
     """A keyed circle of all letters: each has another one as its surrogate, and no two have the same."""
     circle = sorted(alphabet, key=lambda letter: hmac.digest(key, f"initial\n{letter}".encode(), "sha256"))
