@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.chains import chain_sums
-from procura.llm.tables import place
+from procura.llm.tables import excerpt, place
 from procura.llm.text_batches import byte_classes, mixed, slices, span_keys, utf8, word_spans
 
 UNDETERMINED = "und"
@@ -114,8 +114,9 @@ def identify_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     """Label every word of every text with a language, and each text with the one most of its words have.
 
     Learns from rows where ``learn`` is true and the label isn't null: for each
-    language, a sample of about ``per_language`` texts, or all there are, of up
-    to ``max_chars`` characters. A text of one language has that language in
+    language, a sample of about ``per_language`` texts, or all there are; of a longer
+    one, ``max_chars`` characters from anywhere in it. Rows that repeat count once,
+    and ids may be missing or repeated. A text of one language has that language in
     all words; transitions come from texts spliced together.
 
     Returns ``id_col``, ``language``, ``score`` (the language's share of the
@@ -123,12 +124,12 @@ def identify_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     with score 0, if the text is null or has no letter, or nothing can be learned.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    labelled = docs.where(learn & F.col(label_col).isNotNull() & (F.length(text_col) <= max_chars)) \
-        .select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    labelled = docs.where(learn & F.col(label_col).isNotNull() & F.col(text_col).isNotNull()) \
+        .select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(text_col).cast("string").alias("text"))
     # One row for each language, as many as the model has columns.
     numbers = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("texts"))
-    chosen = labelled.join(F.broadcast(numbers), "label").where(place(F.col("id")) < per_language / F.col("texts")).select("id", "label").distinct()
-    sample = texts.join(F.broadcast(chosen), "id").orderBy("id", "text").collect()  # about per_language texts of up to max_chars each
+    sample = labelled.join(F.broadcast(numbers), "label").where(place(F.col("id"), F.col("text")) < per_language / F.col("texts")) \
+        .select("id", excerpt(F.col("text"), max_chars).alias("text"), "label").distinct().orderBy("id", "text", "label").collect()
     model = fit([r.text for r in sample], [r.label for r in sample])
     schema = f"id {texts.schema['id'].dataType.simpleString()}, language string, score double, shares map<string,double>"
     if not model.languages:

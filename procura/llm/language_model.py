@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.chains import chain_sums
-from procura.llm.tables import place, stored
+from procura.llm.tables import excerpt, place, stored
 from procura.llm.text_batches import SPACED, mixed, slices, span_keys, utf8, word_spans
 
 #: Classes that a word's form decides: the top bits of its key. Frequent words have classes of their own after them, the text's end comes last.
 FORM_BITS = 10
 FORMS = 1 << FORM_BITS
 SLICE_BYTES = 3 << 20
-#: The longest text that Baum-Welch may start on.
-WARM_UP_BYTES = 20_000
+#: How much of one text Baum-Welch starts on at most, in characters.
+WARM_UP_CHARS = 20_000
 
 
 class Frequent(NamedTuple):
@@ -49,15 +49,21 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys & np.uint64((1 << 40) - 1)) % np.uint64(shards)
 
 
+def by_shard(keys: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
+    """Each shard that some of the words belong to, with their places in ``keys``, in order; one sort, however many shards there are."""
+    shard = shard_of(keys, shards)
+    order = np.argsort(shard, kind="stable")
+    found, begins = np.unique(shard[order], return_index=True)
+    return [(int(k), order[a:b]) for k, a, b in zip(found, begins, [*begins[1:], len(order)])]
+
+
 def count_words(rows: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Sorted distinct keys and their counts for each slice of the texts, dealt into shards of the vocabulary."""
     for batch in slices(rows, max_bytes=SLICE_BYTES):
         data, offsets = utf8(batch.column(1))
         begins, ends, _ = word_spans(data, offsets, SPACED)
         keys, counts = np.unique(word_keys(data, begins, ends), return_counts=True)
-        shard = shard_of(keys, shards)
-        own = [shard == k for k in range(shards)] if len(keys) else []
-        found = [(k, keys[x].tobytes(), counts[x].tobytes()) for k, x in enumerate(own) if x.any()]
+        found = [(k, keys[x].tobytes(), counts[x].tobytes()) for k, x in by_shard(keys, shards)]
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
                                          ["shard", "keys", "counts"])
 
@@ -139,16 +145,12 @@ def score_part(rows: Iterator[pa.RecordBatch], chain: Chain, frequent: Frequent,
         own = np.stack([np.diff(bounds), add(often), add(logs), sums.log_sums / np.log(10) + add(within)])
         rare = np.flatnonzero(~often)
         text = np.repeat(np.arange(len(batch), dtype=np.uint32), np.diff(bounds))[rare]
-        shard = shard_of(keys[rare], shards).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        asked = np.flatnonzero(np.diff(cuts))
-        parts = [order[cuts[k]: cuts[k + 1]] for k in asked]
+        parts = by_shard(keys[rare], shards)
         yield pa.RecordBatch.from_arrays([
-            pa.array([task << 32 | number] * (len(asked) + 1), pa.int64()), pa.array([None, *asked.tolist()], pa.int64()),
-            pa.array([None, *(keys[rare[x]].tobytes() for x in parts)], pa.binary()), pa.array([None, *(text[x].tobytes() for x in parts)], pa.binary()),
-            pa.ListArray.from_arrays(pa.array([0] + [len(batch)] * (len(asked) + 1), pa.int32()), batch.column(0)),
-            pa.array([own.tobytes(), *[None] * len(asked)], pa.binary())], ["slice", "shard", "keys", "texts", "ids", "sums"])
+            pa.array([task << 32 | number] * (len(parts) + 1), pa.int64()), pa.array([None, *(k for k, _ in parts)], pa.int64()),
+            pa.array([None, *(keys[rare[x]].tobytes() for _, x in parts)], pa.binary()), pa.array([None, *(text[x].tobytes() for _, x in parts)], pa.binary()),
+            pa.ListArray.from_arrays(pa.array([0] + [len(batch)] * (len(parts) + 1), pa.int32()), batch.column(0)),
+            pa.array([own.tobytes(), *[None] * len(parts)], pa.binary())], ["slice", "shard", "keys", "texts", "ids", "sums"])
 
 
 def look_up(asked: pd.DataFrame, vocabulary: pd.DataFrame) -> pd.DataFrame:
@@ -185,8 +187,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     word: the ``own_classes`` most frequent words have classes of their own,
     all others share one by form. A word's probability in its class comes from
     its count in all training texts plus one, with one more type for all unknown
-    words. Baum-Welch starts on about ``warm_up`` short texts; then each of ``passes``
-    passes over all training texts sums expected counts within and across tasks.
+    words. Baum-Welch starts on about ``warm_up`` texts, of longer ones on a part; then each of
+    ``passes`` passes over all training texts sums expected counts within and across tasks.
 
     The vocabulary grows with the corpus, so it stays dealt into shards. Words
     with at least ``frequent_share`` of all tokens go to every task (1 /
@@ -195,7 +197,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     Returns a row for each text: ``id_col``, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability by add-one word counts) and ``score`` (by this model).
-    Null texts are empty: only their end counts.
+    Null texts are empty: only their end counts. Ids may be missing or repeated;
+    each row is scored by itself, and rows that repeat count once in the start.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -215,7 +218,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     shared = spark.sparkContext.broadcast(tuple(frequent))
     chain = first_chain(states, end + 1)
-    sample = training.where((F.octet_length("text") <= WARM_UP_BYTES) & (place(F.col("id")) < warm_up / max(1, n_texts))).orderBy("id").toPandas()
+    sample = training.where(place(F.col("id"), F.col("text")) < warm_up / max(1, n_texts)) \
+        .select("id", excerpt(F.col("text"), WARM_UP_CHARS).alias("text")).distinct().orderBy("id", "text").toPandas()
     if len(sample):
         data, offsets = utf8(pa.array(sample["text"], pa.string()))
         begins, ends, bounds = word_spans(data, offsets, SPACED)

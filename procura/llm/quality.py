@@ -97,12 +97,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
 
     Learns from the rows of ``labels`` where ``learn`` (over its columns) is
     true and neither id nor label is null, or from a sample of about
-    ``max_labelled`` of them. Null texts score like empty ones. Without labels every score is 0.5.
+    ``max_labelled`` of them; rows that repeat count once. Null texts score like empty ones. Without labels every score is 0.5.
     Returns ``id_col`` and ``score``.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     chosen = labels.where(learn & F.col(id_col).isNotNull() & F.col(label_col).isNotNull()) \
-        .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label"))
+        .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label")).distinct()
     chosen = chosen.where(place(F.col("id")) < max_labelled / max(1, chosen.count()))
     kind = texts.schema["id"].dataType.simpleString()
 
@@ -112,7 +112,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(list(values), pa.list_(pa.float64()))], ["id", "label", "values"])
 
     sample = texts.join(F.broadcast(chosen), "id").select("id", "text", "label") \
-        .mapInArrow(describe, f"id {kind}, label int, values array<double>").orderBy("id", "label", "values").collect()
+        .mapInArrow(describe, f"id {kind}, label int, values array<double>").distinct().orderBy("id", "label", "values").collect()
     trees = fit_trees(np.array([r["values"] for r in sample]).reshape(-1, len(STATISTICS)), np.array([r["label"] for r in sample], float))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(trees))
 

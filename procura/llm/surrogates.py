@@ -29,7 +29,8 @@ FULL_NAME = (rf"(?:{NAME}|{PARTICLE}{NAME}|{CAPITAL}\b\.?)"
 NAME_PART = re.compile(rf"(?:(?<!{LETTER}){CAPITAL}|(?<=-){LETTER})(?:{LETTER}|{INNER})*")
 ENTITIES = re.compile("|".join([
     r"(?P<email>[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})",
-    r"(?P<secret>\b(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{32,}\b)",
+    # Letters with digits: long ones may have hyphens, shorter ones are no account numbers.
+    r"(?P<secret>\b(?=[A-Za-z_-]*\d)(?:[A-Za-z0-9_-]{32,}|(?=\d*[A-Za-z])(?![A-Z]{2}\d{2}[A-Z0-9]*\b)[A-Za-z0-9]{20,31})\b)",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)",
     r"(?P<ip>\b(?:\d{1,3}\.){3}\d{1,3}\b)",
     r"(?P<card>\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b)",
@@ -76,6 +77,11 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     return [(begin, end, kinds.get(identity, kind) if kind == "name" else kind, identity) for begin, end, kind, identity in every[:-1]]
 
 
+def family(kind: str) -> str:
+    """Kinds whose surrogates could be taken for each other: all those of names are one family."""
+    return "name" if kind.endswith("name") else kind
+
+
 def next_letters(key: bytes, alphabet: str) -> dict[str, str]:
     """A keyed circle of all letters: each has another one as its surrogate, and no two have the same."""
     circle = sorted(alphabet, key=lambda letter: hmac.digest(key, f"initial\n{letter}".encode(), "sha256"))
@@ -129,54 +135,59 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
 
     The same identity gets the same surrogate in all texts, in any spelling;
     without ``key`` it can't be traced back. A name keeps its script and, if it
-    comes before a surname, the title's gender. Different identities of a kind
-    get different surrogates, and none, but for initials, is a real identity: all distinct ones are
-    checked together, and those that collide draw again until none does.
+    comes before a surname anywhere, the title's gender. Different identities, names
+    of all kinds together, get different surrogates, and none, but for initials, is a
+    real identity: all distinct ones are checked together, and those that collide draw
+    again until none does. Ids may be missing or repeated.
 
     Returns ``id_col``, ``text`` (null stays null) and ``replaced``, how many
     places were replaced.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    row = F.md5(F.concat_ws("\n", F.col("id").cast("string"), "text"))  # rows with one key have one text, so they share all redraws
     kind = texts.schema["id"].dataType.simpleString()
 
     def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
             found = [(i, *e) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if text
                      for e in {(kind, identity) for _, _, kind, identity in entities(text) if kind != "initial"}]
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], batch.column(0).type), *(
-                pa.array([f[k] for f in found], pa.string()) for k in (1, 2))], ["id", "kind", "identity"])
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in (
+                [f[0] for f in found], [family(f[1]) for f in found], [f[1] for f in found], [f[2] for f in found])], ["row", "family", "kind", "identity"])
 
     draw = F.udf(lambda kind, identity, attempt: surrogate(kind, identity, key, attempt), "string")
-    seen = stored(texts.mapInArrow(find, f"id {kind}, kind string, identity string"), "personal-data")
-    known = seen.select("kind", "identity").distinct()
+    seen = stored(texts.where(F.col("text").isNotNull()).select(row.alias("row"), "text")
+                  .mapInArrow(find, "row string, family string, kind string, identity string"), "personal-data")
+    known = seen.groupBy("family", "identity").agg(F.min("kind").alias("kind"))  # a given name's gender comes before a plain name
     drawn = stored(known.withColumn("attempt", F.lit(0)).withColumn("drawn", draw("kind", "identity", "attempt")), "surrogates")
     while True:
-        real = known.select("kind", F.col("identity").alias("drawn"), F.lit(True).alias("real"))
-        taken = drawn.groupBy("kind", "drawn").agg(F.min("identity").alias("owner"), F.count(F.lit(1)).alias("users")) \
-            .join(real, ["kind", "drawn"], "left").where((F.col("users") > 1) | F.col("real"))
-        again = stored(drawn.join(taken, ["kind", "drawn"]).where(F.col("real") | (F.col("identity") != F.col("owner")))
-                       .select("kind", "identity"), "collisions")
+        real = known.select("family", F.col("identity").alias("drawn"), F.lit(True).alias("real"))
+        taken = drawn.groupBy("family", "drawn").agg(F.min("identity").alias("owner"), F.count(F.lit(1)).alias("users")) \
+            .join(real, ["family", "drawn"], "left").where((F.col("users") > 1) | F.col("real"))
+        again = stored(drawn.join(taken, ["family", "drawn"]).where(F.col("real") | (F.col("identity") != F.col("owner")))
+                       .select("family", "identity"), "collisions")
         if again.isEmpty():
             break
-        more = drawn.join(again.withColumn("again", F.lit(1)), ["kind", "identity"], "left") \
-            .select("kind", "identity", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt"))
+        more = drawn.join(again.withColumn("again", F.lit(1)), ["family", "identity"], "left") \
+            .select("family", "identity", "kind", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt"))
         drawn = stored(more.withColumn("drawn", draw("kind", "identity", "attempt")), "surrogates")
 
-    later = drawn.where("attempt > 0").join(seen, ["kind", "identity"]).groupBy("id").agg(
-        F.map_from_entries(F.collect_set(F.struct(F.concat_ws("\n", "kind", "identity"), "attempt"))).alias("attempts"))
+    final = drawn.select("family", "identity", F.col("kind").alias("final_kind"), "attempt")
+    later = seen.join(final, ["family", "identity"]).where((F.col("attempt") > 0) | (F.col("kind") != F.col("final_kind"))).groupBy("row").agg(
+        F.map_from_entries(F.collect_set(F.struct(F.concat_ws("\n", "family", "identity"), F.struct("final_kind", "attempt")))).alias("changes"))
 
     def rewrite(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(rows):
             done = []
-            for text, attempts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                out, at, attempts, places = [], 0, dict(attempts or ()), 0
+            for text, changes in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                out, at, changes, places = [], 0, dict(changes or ()), 0
                 for begin, end, kind, identity in entities(text or ""):
-                    new = surrogate(kind, identity, key, attempts.get(f"{kind}\n{identity}", 0))
+                    change = changes.get(f"{family(kind)}\n{identity}", {"final_kind": kind, "attempt": 0})
+                    new = surrogate(change["final_kind"], identity, key, change["attempt"])
                     out += [text[at:begin], in_format(text[begin:end], new, kind)]
                     at, places = end, places + 1
                 done.append(("".join(out) + text[at:] if places else text, places))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([d[0] for d in done], pa.string()), pa.array([d[1] for d in done], pa.int32())],
                                              ["id", "text", "replaced"])
 
-    return texts.join(stored(later, "repeated-draws"), "id", "left").select("id", "text", "attempts") \
+    return texts.withColumn("row", row).join(stored(later, "repeated-draws"), "row", "left").select("id", "text", "changes") \
         .mapInArrow(rewrite, f"id {kind}, text string, replaced int").withColumnRenamed("id", id_col)

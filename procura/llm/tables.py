@@ -24,6 +24,12 @@ def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def place(id_: Column) -> Column:
-    """A fixed place between 0 and 1 for each id, evenly spread: those below a share make a sample of that share."""
-    return F.pmod(F.xxhash64(id_), F.lit(1 << 32)) / float(1 << 32)
+def place(*of: Column) -> Column:
+    """A fixed place between 0 and 1 for each row by these columns, evenly spread: those below a share make a sample of that share."""
+    return F.pmod(F.xxhash64(*of), F.lit(1 << 32)) / float(1 << 32)
+
+
+def excerpt(text: Column, max_chars: int) -> Column:
+    """The whole text, or ``max_chars`` characters from anywhere in a longer one, always the same."""
+    begin = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - max_chars, F.lit(0)) + 1) + 1
+    return F.substring(text, begin.cast("int"), F.lit(max_chars))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import random
 import re
 
@@ -122,10 +123,31 @@ def test_language_model_beats_word_counts_on_held_out_texts(texts, corpus):
     seen = collections.Counter(w for i, ws in words.items() if i % 4 for w in ws)
     for i, ws in words.items():
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(ws), sum(w in seen for w in ws), sum(seen.values()))
+        base = sum(math.log10((seen[w] + 1) / (sum(seen.values()) + len(seen) + 1)) for w in ws)
+        assert math.isclose(rows[i].base_score, base, rel_tol=1e-9)
     held = [r for i, r in rows.items() if i % 4 == 0]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("shards", [8, 100_000])
+def test_words_are_dealt_to_any_number_of_shards(shards):
+    keys = np.random.default_rng(3).integers(0, 1 << 63, 5000).astype(np.uint64)
+    dealt = language_model.by_shard(keys, shards)
+    assert sorted(np.concatenate([x for _, x in dealt])) == list(range(len(keys))) and len({k for k, _ in dealt}) == len(dealt)
+    assert all((language_model.shard_of(keys[x], shards) == k).all() and (np.diff(x) > 0).all() for k, x in dealt)
+    assert language_model.by_shard(keys[:0], shards) == []
+
+
+def test_models_learn_from_long_texts_and_rows_without_ids(texts, corpus):
+    long = [(None, " ".join([t] * (1 + 25_000 // len(t))), s, lang) for _, t, s, lang in corpus[:40]]
+    short = [(1, t, s, lang) for _, t, s, lang in corpus[40:80]]
+    learn = F.col("doc_id").isNull()
+    found = language_id.identify_languages(texts(long + short), learn).where("doc_id = 1").collect()
+    assert collections.Counter(r.language for r in found) == collections.Counter(lang for *_, lang in short)
+    scores = language_model.score_texts(texts(long + short), learn).collect()
+    assert len(scores) == 80 and all(r.score < 0 for r in scores)
+
+
 def test_quality_learns_from_labels_and_scores_empty_texts(spark, texts, corpus):
     junk = [(i + 1000, re.sub(" ", "!!! ", t).upper(), s, lang) for i, t, s, lang in corpus[:80]]
     labels = spark.createDataFrame([(r[0], int(r[0] < 1000)) for r in corpus + junk] + [(5, None), (None, 1)], "doc_id long, quality int")

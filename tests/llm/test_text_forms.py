@@ -75,6 +75,31 @@ def test_surrogates_of_many_short_names_stay_distinct(spark):
     assert len(set(new)) == len(names) and not set(new) & set(names)
 
 
+@pytest.mark.parametrize("with_ids", [True, False])
+def test_names_of_different_kinds_never_share_a_surrogate(spark, with_ids):
+    # Made-up names: titles give them three kinds.
+    names = [a + b + c for a in "BCDFGHJKLMNPRSTV" for b in ("ao", "eu", "ia", "ou", "ei", "ua", "oe", "iu", "ae", "io") for c in "lnr"]
+    texts = [(i if with_ids else None, ("Mrs. {} Zyx", "Mr. {} Zyx", "Mr. {}")[i % 3].format(n)) for i, n in enumerate(names)]
+    rows = surrogates.replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), b"key").collect()
+    new = [r.text.split()[1] for r in rows]
+    assert len(set(new)) == len(names) and not set(new) & set(names)
+
+
+def test_a_person_has_one_surrogate_with_and_without_a_first_name(spark):
+    # Made-up people; the repeated and missing ids are on purpose.
+    rows = [(1, "Mrs. Anna Smith"), (1, "Mrs. Anna"), (None, "Mr. Smith"), (None, None)]
+    new = [r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), b"key").collect() if r.text]
+    whole = next(t for t in new if len(t.split()) == 3).split()
+    assert f"Mrs. {whole[1]}" in new and f"Mr. {whole[2]}" in new
+
+
+@pytest.mark.parametrize("text,kinds", [
+    ("key AKQAIOSFODNN7EXAMPLE.", ["secret"]), ("DE89370400440532013000", ["iban"]), ("a state-of-the-art-in-2020 thing", []),
+    ("internationalisations", []), ("12345678901234567890123", [])])  # made-up credentials
+def test_secrets_are_found_among_long_words(text, kinds):
+    assert [kind for _, _, kind, _ in surrogates.entities(text)] == kinds
+
+
 def test_edits_leave_the_counts_of_a_full_encoding(spark):
     count, rng = token_counts.counter(token_counts.read_ranks()), random.Random(2)
     pieces = ["word", " ", "  ", "\n", "don't", " été", " 12", "...", " a b", "long" * 9]
