@@ -7,8 +7,8 @@ Two ways to run a queue of load requests give the same final tables:
   date of the request); an order is stored from the earliest request whose
   batch holds it, so later exports never replace it. This is one shuffle on
   ``order_id`` plus small per-request aggregates, instead of one job per request.
-* :func:`load_file` runs one request against the store incrementally (anti-join,
-  append, audit), as a scheduled or streaming load does.
+* :func:`load_file` runs one request against the store incrementally (look up
+  the stored ones of its orders, append the others, audit), as a scheduled or streaming load does.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _replay(store: OrderStore, lines: DataFrame, queue: DataFrame, cleaned: bool
     candidates = _batch_for_request(join_small(batches, first, "file_id"))
     w = Window.partitionBy(C.ORDER_KEY).orderBy("requested_at", "request_id")
     winners = candidates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    stored_keys = store.orders().select(F.col(C.ORDER_KEY).alias("_stored_key"))
+    stored_keys = store.orders_near(batches).select(F.col(C.ORDER_KEY).alias("_stored_key"))
     winners = winners.join(stored_keys, winners[C.ORDER_KEY].eqNullSafe(stored_keys["_stored_key"]), "left_anti")
     store.append_orders(K.add_specs(winners))
 

@@ -2,7 +2,7 @@
 
 Layout of a set of tables (see :mod:`procura.sinks.table_sets`) under ``root``:
 
-* ``orders/``   one row per stored ``order_id`` (48 columns), partitioned by ``order_year``;
+* ``orders/``   one row per stored ``order_id`` (48 columns), partitioned by ``order_year``, each file sorted by id;
 * ``run_log/``  one row per load attempt (status, rows loaded and skipped);
 * ``quality_flags/`` flag totals of each successful load's incoming batch;
 * ``load_effects/``  per load: rows added and active spend added, for running summaries.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ LOAD_EFFECTS_SCHEMA = T.StructType([
 ORDERS_PARTITION = "order_year"
 # Hidden column of the order files naming the run that stored each row; reads of the table ignore it.
 RUN_COLUMN = "_run_id"
+# An id's first two parts (scheme and year, as in OCAM-2019-4313-2) start a range of ids. A batch with more starts is looked up as one range.
+MAX_KEY_RANGES = 64
 
 
 def is_active() -> Column:
@@ -120,6 +123,25 @@ class OrderStore:
         schema = T.StructType([*C.ORDER_SCHEMA.fields, T.StructField(RUN_COLUMN, T.StringType())])
         return self.spark.read.schema(schema).parquet(self.path("orders"))
 
+    def orders_near(self, batch: DataFrame) -> DataFrame:
+        """The part of ``orders_with_run`` that can hold an order of ``batch``.
+
+        The ranges that the batch's ids lie in are pushed to the scan. As the files
+        are sorted by id, it skips all row groups and pages outside them, so
+        the cost follows the batch and not the table. ``batch`` is read for this,
+        so it should be a written table.
+        """
+        key = F.col(C.ORDER_KEY)
+
+        def ranges(start: Column) -> list:
+            return batch.groupBy(start).agg(F.min(key).alias("low"), F.max(key).alias("high")).limit(MAX_KEY_RANGES + 1).collect()
+
+        found = ranges(F.substring_index(key, "-", 2))
+        if len(found) > MAX_KEY_RANGES:
+            found = ranges(key.isNull())
+        within = [key.isNull() if r["low"] is None else key.between(r["low"], r["high"]) for r in found]
+        return self.orders_with_run().where(reduce(lambda a, b: a | b, within, F.lit(False)))
+
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as a work table under the store and read it back, cutting its lineage."""
         path = self.path(f"_work/{name}-{uuid.uuid4().hex[:12]}")
@@ -130,7 +152,7 @@ class OrderStore:
         run = run_id if run_id is not None else F.col(RUN_COLUMN) if RUN_COLUMN in df.columns else F.lit(None)
         conformed = df.select(*[F.col(c).cast(C.ORDER_TYPES[c]).alias(c) for c in C.ORDER_COLUMNS],
                               run.cast("string").alias(RUN_COLUMN))
-        conformed.write.mode("append").partitionBy(ORDERS_PARTITION).parquet(self.path("orders"))
+        conformed.sortWithinPartitions(ORDERS_PARTITION, C.ORDER_KEY).write.mode("append").partitionBy(ORDERS_PARTITION).parquet(self.path("orders"))
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
@@ -152,15 +174,17 @@ class OrderStore:
                    run_order: int = 0) -> dict:
         """Append the batch rows whose ``order_id`` is not yet stored, then audit the run.
 
-        The batch is written as a work table with the run that stored each of
-        its orders before, if any. A run repeated after a stop thus counts what
+        The batch is written as a work table, and so are those of its orders that
+        are stored, with the run that stored each. A run repeated after a stop thus counts what
         its first attempt stored. On a write failure an ``error`` run row is
         logged and the exception re-raised.
         """
         self.create()
         try:
-            known = self.orders_with_run().select(F.col(C.ORDER_KEY).alias("_stored_key"), F.col(RUN_COLUMN).alias("_stored_by"), F.lit(True).alias("_stored"))
-            batch = self.materialize(batch.join(known, batch[C.ORDER_KEY].eqNullSafe(known["_stored_key"]), "left"), "batch")
+            batch = self.materialize(batch, "batch")
+            known = self.orders_near(batch).select(F.col(C.ORDER_KEY).alias("_stored_key"), F.col(RUN_COLUMN).alias("_stored_by"), F.lit(True).alias("_stored"))
+            known = self.materialize(known.join(batch, known["_stored_key"].eqNullSafe(batch[C.ORDER_KEY]), "left_semi"), "stored")
+            batch = batch.join(known, batch[C.ORDER_KEY].eqNullSafe(known["_stored_key"]), "left")
             new = batch.where(F.col("_stored").isNull())
             mine = F.col("_stored").isNull() | F.coalesce(F.col("_stored_by") == run_id, F.lit(False))
             b = batch.agg(F.count(F.lit(1)).alias("total_records"), *[F.count_if(F.col(c)).alias(c) for c in C.FLAG_COLUMNS],
