@@ -121,3 +121,17 @@ def test_filters(spark):
     assert [(r[0], r[1]) for r in kept] == [(Decimal("-1.00"), "COMPUTADORA PORTATIL")]
     no_price_col = df.withColumn("_has_unit_price_pen", F.lit(False))
     assert K.keep_priced_computing(no_price_col).count() == 3
+
+
+def test_the_last_line_of_an_order_is_found_without_sorting_whole_lines(spark):
+    lines = spark.createDataFrame([(0, "a", 1, "x"), (1, "a", 2, "y"), (2, None, 1, "z"), (40_000, None, 3, "w"), (1 << 33, "b", 1, "v")],
+                                  "_line_number long, order_id string, line_no long, product_description string")
+    last = K.last_lines(lines, ["order_id"], ["line_no"])
+    assert sorted(r["product_description"] for r in last.collect()) == ["v", "w", "y"]
+
+    def outputs(node):
+        found = [node.output().mkString(" ")] if node.nodeName() == "Window" else []
+        return found + [o for i in range(node.children().size()) for o in outputs(node.children().apply(i))]
+
+    windows = outputs(last._jdf.queryExecution().sparkPlan())
+    assert windows and not any("product_description" in o for o in windows)
