@@ -123,15 +123,28 @@ def test_filters(spark):
     assert K.keep_priced_computing(no_price_col).count() == 3
 
 
+def outputs(node, kind):
+    """The columns that the nodes of one kind in a physical plan pass on."""
+    found = [node.output().mkString(" ")] if kind in node.nodeName() else []
+    return found + [o for i in range(node.children().size()) for o in outputs(node.children().apply(i), kind)]
+
+
 def test_the_last_line_of_an_order_is_found_without_sorting_whole_lines(spark):
     lines = spark.createDataFrame([(0, "a", 1, "x"), (1, "a", 2, "y"), (2, None, 1, "z"), (40_000, None, 3, "w"), (1 << 33, "b", 1, "v")],
                                   "_line_number long, order_id string, line_no long, product_description string")
     last = K.last_lines(lines, ["order_id"], ["line_no"])
     assert sorted(r["product_description"] for r in last.collect()) == ["v", "w", "y"]
 
-    def outputs(node):
-        found = [node.output().mkString(" ")] if node.nodeName() == "Window" else []
-        return found + [o for i in range(node.children().size()) for o in outputs(node.children().apply(i))]
-
-    windows = outputs(last._jdf.queryExecution().sparkPlan())
+    windows = outputs(last._jdf.queryExecution().sparkPlan(), "Window")
     assert windows and not any("product_description" in o for o in windows)
+
+
+def test_repeated_lines_are_found_without_keeping_whole_lines(spark):
+    cells = [("a", "b"), ("a", "b"), ("ab", ""), ("ab", None), ("ab", None), ("", "ab"), ("1:a", None)]
+    rows = [(1, i, i, *pair) for i, pair in enumerate(cells)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, _position long, catalog string, product_description string")
+    lines = lines.select("*", *[F.lit(None).cast("string").alias(c) for c in C.RAW_COLUMNS if c not in lines.columns])
+    groups = K.distinct_lines(lines)
+    assert sorted((r["line_no"], r["copies"]) for r in groups.collect()) == [(1, 2), (2, 1), (4, 2), (5, 1), (6, 1)]
+    held = outputs(groups._jdf.queryExecution().sparkPlan(), "Aggregate")
+    assert held and not any("product_description" in o for o in held)
