@@ -145,11 +145,9 @@ def order_delivery_totals(lines: DataFrame) -> DataFrame:
     Exactly repeated kept lines count once. Lines are first combined per
     (order, file), so a very large order is reduced before the shuffle.
     """
-    kept = K.keep_priced_computing(K.parse_values(lines.select(
-        "*", *[F.col(c).alias(f"_raw_{c}") for c in C.RAW_COLUMNS])))
-    raw = [f"_raw_{c}" for c in C.RAW_COLUMNS]
+    kept = K.keep_priced_computing(K.parse_values(lines.select("*", K.cells_digest(C.RAW_COLUMNS).alias("_cells"))))
     last = [F.max_by(c, "_position").alias(c) for c in ("file_id", "_landed_at", "delivery_quantity", "subtotal_pen")]
-    distinct = kept.groupBy(*raw).agg(*last).withColumnRenamed(f"_raw_{C.ORDER_KEY}", C.ORDER_KEY)
+    distinct = kept.groupBy("_cells", C.ORDER_KEY).agg(*last)
     per_file = distinct.where(F.col(C.ORDER_KEY).isNotNull()).groupBy(C.ORDER_KEY, "file_id").agg(
         F.max("_landed_at").alias("_landed_at"),
         F.count(F.lit(1)).alias("delivery_lines"),
